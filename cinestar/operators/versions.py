@@ -52,5 +52,10 @@ def version_history(df: DataFrame, key: str, ts_col: str = "indate") -> DataFram
     return (
         versions.withColumnRenamed(ts_col, "valid_from")
         .join(spans, [key, "valid_from"], "inner")
-        .withColumn("is_current", F.col("valid_to").isNull())
+        .select(
+            *[c for c in df.columns if c != ts_col],
+            "valid_from",
+            "valid_to",
+            F.col("valid_to").isNull().alias("is_current"),
+        )
     )

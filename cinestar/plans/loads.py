@@ -352,3 +352,15 @@ def append_batch_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.groupBy("batch_id").agg(
         F.count("*").alias("rows"), F.count_distinct("movie_pk").alias("distinct_pk")
     )
+
+
+def unresolved_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact combinations that fail key resolution, with the first missing dimension."""
+    root = new_work_dir(spark, "warehouse")
+    run_full_load(spark, source_dir, root)
+    return read_table(spark, f"{root}/rejects/unresolved", REJECT_DDL["unresolved"], ["full"])
+
+
+def dimension_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Over-length dimension candidates per (table_name, bk, reason) with a row count."""
+    return StarBuild(load_sources(spark, source_dir)).dimension_rejects()
