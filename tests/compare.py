@@ -36,10 +36,17 @@ def _norm(v):
     return v
 
 
+def _num_key(x: float | int) -> float:
+    """Exact for whole numbers, rounded otherwise, so float noise never reorders rows."""
+    if isinstance(x, int) or float(x).is_integer():
+        return float(x)
+    return float(f"{x:.6g}")
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple(
-        (x is None, type(x).__name__ if not isinstance(x, (int, float)) else "num",
-         float(f"{x:.6g}") if isinstance(x, (int, float)) and not isinstance(x, bool) else (x if x is not None else 0))
+        (x is None, "num" if isinstance(x, (int, float)) and not isinstance(x, bool) else type(x).__name__,
+         _num_key(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else (x if x is not None else 0))
         for x in row
     )
 
