@@ -28,13 +28,19 @@ def marks_by_name(marks: DataFrame | None) -> dict[str, dt.datetime | None]:
     return {r["tablename"]: r["lastdate"] for r in marks.select("tablename", "lastdate").collect()}
 
 
+def ntz_literal(ts: dt.datetime) -> F.Column:
+    """A timestamp-without-zone literal built from text, so neither the
+    driver's nor the session's time zone can shift it."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def delta(df: DataFrame, low: dt.datetime | None, high: dt.datetime | None, ts_col: str = "indate") -> DataFrame:
     """Rows with ``low < ts <= high``; a NULL bound is open, NULL ts never passes."""
     cond = F.col(ts_col).isNotNull()
     if low is not None:
-        cond = cond & (F.col(ts_col) > F.lit(low).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts_col) > ntz_literal(low))
     if high is not None:
-        cond = cond & (F.col(ts_col) <= F.lit(high).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts_col) <= ntz_literal(high))
     return df.where(cond)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cinestar.operators.constraints import duplicate_keys, orphan_values
 from cinestar.operators.incremental import delta, latest_change, marks_by_name
-from cinestar.plans.warehouse import StarBuild, _columns
+from cinestar.plans.warehouse import StarBuild, table_columns
 from cinestar.schemas import LANDED_SCHEMAS, LANDED_TABLES, MARK_NAMES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from cinestar.session import new_work_dir
 from cinestar.sinks.tables import STATE_DDL, CommittedState, append_batch, read_table, replace_table

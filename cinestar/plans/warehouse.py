@@ -43,7 +43,8 @@ DEFAULT_JOB = "Actor"
 DEFAULT_GENDER = "Unspecified"
 
 
-def _columns(table: str) -> list[str]:
+def table_columns(table: str) -> list[str]:
+    """Column names of a warehouse table, in order."""
     return [c.strip().split(" ")[0] for c in WAREHOUSE_SCHEMAS[table].split(",")]
 
 
@@ -147,7 +148,7 @@ class StarBuild:
         accepted = accepted_calendar(self.sources["calendar_sheet"])
         return pick_one(
             accepted, "date_pk", [F.col("sheet").desc(), F.col("row_no").desc()]
-        ).select(*_columns("datedim"))
+        ).select(*table_columns("datedim"))
 
     # -- moviedim
 
@@ -191,7 +192,7 @@ class StarBuild:
             [F.col("movie_bk").asc(), F.col("genre_id").asc_nulls_first()],
             start=self.key_starts.get("moviedim", 0),
         )
-        return keyed.select(*_columns("moviedim"))
+        return keyed.select(*table_columns("moviedim"))
 
     # -- persondim
 
@@ -241,7 +242,7 @@ class StarBuild:
             ],
             start=self.key_starts.get("persondim", 0),
         )
-        return keyed.select(*_columns("persondim"))
+        return keyed.select(*table_columns("persondim"))
 
     # -- productiondim
 
@@ -285,7 +286,7 @@ class StarBuild:
             [F.col("production_bk").asc(), F.col("_link_movie_id").asc_nulls_first()],
             start=self.key_starts.get("productiondim", 0),
         )
-        return keyed.select(*_columns("productiondim"))
+        return keyed.select(*table_columns("productiondim"))
 
     # -- rejects
 
@@ -366,7 +367,7 @@ class StarBuild:
 
     @staticmethod
     def resolved(combos: DataFrame) -> DataFrame:
-        return combos.where(F.col("reason").isNull()).select(*_columns("moviesfact"))
+        return combos.where(F.col("reason").isNull()).select(*table_columns("moviesfact"))
 
     @staticmethod
     def unresolved(combos: DataFrame) -> DataFrame:
@@ -413,7 +414,7 @@ def star_flat(fact: DataFrame, moviedim: DataFrame, persondim: DataFrame,
         .join(production, "production_sk")
         .join(date, "date_sk")
         .select(
-            *_columns("moviesfact"),
+            *table_columns("moviesfact"),
             "movie_bk", "movie_title", "movie_genre", "movie_language_code",
             "person_bk", "person_name", "person_gender", "person_department", "person_job",
             "production_bk", "production_company", "production_country", "production_language",

@@ -22,10 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.operators.incremental import marks_by_name
+from cinestar.operators.incremental import marks_by_name, ntz_literal
 from cinestar.operators.lookups import highest_key
 from cinestar.operators.merge import KeyedSnapshot
-from cinestar.plans.warehouse import StarBuild, _columns
+from cinestar.plans.warehouse import StarBuild, table_columns
 from cinestar.schemas import LANDED_SCHEMAS, LANDED_TABLES, MARK_NAMES, WAREHOUSE_SCHEMAS
 from cinestar.session import new_work_dir
 from cinestar.sinks.tables import append_batch
@@ -38,7 +38,7 @@ def cast_to_staging(spark: SparkSession, cast_path: str, mark, staging_path: str
     rows = read_table_stream(spark, cast_path, LANDED_SCHEMAS["movie_cast"])
     cond = F.col("indate").isNotNull()
     if mark is not None:
-        cond = cond & (F.col("indate") > F.lit(mark).cast("timestamp_ntz"))
+        cond = cond & (F.col("indate") > ntz_literal(mark))
     query = (
         rows.where(cond).writeStream.format("parquet")
         .option("path", staging_path)
@@ -99,7 +99,7 @@ def fact_append(spark: SparkSession, cast_path: str, build: StarBuild, fact_path
     facts = (
         credits.join(person_keys, "person_id")
         .join(movie_side, "movie_id")
-        .select(*_columns("moviesfact"))
+        .select(*table_columns("moviesfact"))
     )
     query = (
         facts.writeStream.format("parquet")
