@@ -99,7 +99,10 @@ class Warehouse:
         marks = marks_by_name(self.marks())
         if run_time is None:
             run_time = latest_change([self.src[t] for t in LANDED_TABLES])
-        batch_id = "b" + (run_time.strftime("%Y%m%dT%H%M%S%f") if run_time else "empty")
+        # The batch id depends only on the committed state and the upper bound:
+        # a rerun before the commit repeats (and replaces) the same batch, a
+        # run after it starts a new one.
+        batch_id = f"b{self.state.version():06d}-" + (run_time.strftime("%Y%m%dT%H%M%S%f") if run_time else "empty")
         audit, new_marks = [], dict(marks)
         for table in LANDED_TABLES:
             name = MARK_NAMES[table]

@@ -100,6 +100,11 @@ class CommittedState:
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def version(self) -> int:
+        """Number of the latest committed version (0 before the first commit)."""
+        versions = self._versions()
+        return versions[-1] if versions else 0
+
     def latest(self) -> DataFrame | None:
         versions = self._versions()
         if not versions:
