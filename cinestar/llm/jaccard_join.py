@@ -230,21 +230,23 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return packed
 
 
-def _arrays(texts: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
-    """(set_key, shingles) of the rows whose key is marked in ``wanted``."""
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+def _candidates(texts: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_key, text): one text for each set key of ``wanted``.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(0).to_numpy() % _FILTER_BITS
-            marked = (shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-            for _, data, bounds in byte_chunks(batch.column(2).filter(pa.array(marked))):
-                found = ShingleSets(data, bounds, words)
-                ends = found.starts + found.sizes
-                blobs = [found.shingles[a:b].tobytes() for a, b in zip(found.starts, ends)]
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys), pa.array(blobs, pa.binary())], ["set_key", "shingles"])
+    A filter of fixed size holds back all other texts before anything is
+    shuffled; the join then drops the few that it let through by chance.
+    """
+    chosen = rows.groupBy("set_key").agg(F.min("row_key").alias("row_key")).join(wanted, "set_key", "left_semi")
+    chosen = stored(chosen, "candidates")
+    shared = texts.sparkSession.sparkContext.broadcast(_filter(chosen.select("row_key")))
+
+    @F.arrow_udf("boolean")
+    def marked(keys: pa.Array) -> pa.Array:
+        at = keys.to_numpy() % _FILTER_BITS
+        return pa.array((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1)
 
-    return texts.mapInArrow(sets, "set_key long, shingles binary")
+    found = texts.select("row_key", "text").where(marked("row_key")).join(chosen, "row_key")
+    return found.select("set_key", "text")
 
 
 def _uncovered_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
@@ -285,8 +287,6 @@ def linked_sets(texts: DataFrame, rows: DataFrame, rarity: np.ndarray, words: in
         ),
         "tile-members",
     )
-    kept = rows.groupBy("set_key").agg(F.min("row_key").alias("row_key")).join(sets.select("set_key"), "set_key", "left_semi")
-    arrays = stored(_arrays(texts, words, _filter(kept.select("row_key"))), "shingle-sets")
 
     # Every set that is in the largest tile of some set goes there once, or once for each pair of parts.
     mains = sets.select(F.col("main").alias("tile")).distinct()
@@ -295,29 +295,7 @@ def linked_sets(texts: DataFrame, rows: DataFrame, rarity: np.ndarray, words: in
     part = F.pmod(F.xxhash64("set_key"), parts).cast("int")
     others = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.least(k, part), F.greatest(k, part)))
     dealt = members.select("set_key", "tile", (F.col("main") == F.col("tile")).alias("own"), F.explode(others).alias("pair"))
-    groups = dealt.select("set_key", "own", F.xxhash64("tile", "pair").alias("group"))
-
-    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        group, keys, own = (table[n].to_numpy() for n in ("group", "set_key", "own"))
-        blobs, links = table["shingles"].combine_chunks(), []
-        sizes = np.diff(np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset :][: len(blobs) + 1])
-        order = np.lexsort((keys, sizes, group))
-        same = (group[order][1:] == group[order][:-1]) & (keys[order][1:] == keys[order][:-1])
-        order = order[np.append(True, ~same)]
-        cuts = np.append(np.flatnonzero(np.append(True, group[order][1:] != group[order][:-1])), len(order))
-        for first, last in zip(cuts, cuts[1:]):
-            if last - first > 1:
-                at = order[first:last]
-                found = connect_tile([np.frombuffer(blobs[k].as_buffer(), np.uint64) for k in at.tolist()], own[at], percent)
-                links += [(keys[at[a]], keys[at[b]]) for a, b in found]
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    in_tiles = (
-        groups.join(arrays, "set_key")
-        .groupBy(F.pmod("group", F.lit(buckets)).alias("bucket"))
-        .applyInArrow(compare, "a long, b long")
-    )
+    in_tiles = dealt.select("set_key", "own", F.xxhash64("tile", "pair").alias("group"))
 
     def uncovered(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _uncovered_pairs(pa.Table.from_batches(list(batches)), percent)
@@ -328,15 +306,32 @@ def linked_sets(texts: DataFrame, rows: DataFrame, rarity: np.ndarray, words: in
         .applyInArrow(uncovered, "a long, b long")
         .distinct()
     )
-    side = lambda name: arrays.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_set"))
+    alone = pairs.select(F.explode(F.array("a", "b")).alias("set_key"), F.lit(True).alias("own"), F.xxhash64("a", "b").alias("group"))
+    groups = stored(in_tiles.unionByName(alone), "comparisons")
 
-    @F.arrow_udf("boolean")
-    def link(a: pa.Array, b: pa.Array) -> pa.Array:
-        both = [sorted((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)), key=len) for x, y in zip(a, b)]
-        return pa.array([bool(connect_tile(pair, np.ones(2, bool), percent)) for pair in both], pa.bool_())
+    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches)).sort_by([("group", "ascending"), ("set_key", "ascending")])
+        group, keys, own = (table[n].to_numpy() for n in ("group", "set_key", "own"))
+        texts, links = table["text"].combine_chunks(), []
+        cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
+        for first, last in zip(cuts, cuts[1:]):
+            at = first + np.unique(keys[first:last], return_index=True)[1]
+            sets = [
+                np.sort(found.shingles[a : a + n])
+                for _, data, bounds in byte_chunks(texts.take(pa.array(at)))
+                for found in [ShingleSets(data, bounds, words)]
+                for a, n in zip(found.starts, found.sizes)
+            ]
+            order = sorted(range(len(at)), key=lambda k: len(sets[k]))
+            found = connect_tile([sets[k] for k in order], own[at[order]], percent)
+            links += [(keys[at[order[a]]], keys[at[order[b]]]) for a, b in found]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    alone = pairs.join(side("a"), "a").join(side("b"), "b").where(link("a_set", "b_set")).select("a", "b")
-    return in_tiles.unionByName(alone)
+    return (
+        groups.join(_candidates(texts, rows, sets.select("set_key")), "set_key")
+        .groupBy(F.pmod("group", F.lit(buckets)).alias("bucket"))
+        .applyInArrow(compare, "a long, b long")
+    )
 
 
 def similar_groups(
