@@ -4,9 +4,9 @@ A text's set holds fingerprints of its distinct shingles of some words in a
 row, A-Z in lower case. Two texts link when the Jaccard similarity of their
 sets reaches a threshold. Equal sets are one from the start.
 
-1. Two sets that link share a shingle among the rarest few of each, whose
-   number follows from the threshold. Sets that share one, and whose sizes can
-   link at all, form a tile. How rare a shingle is need only be ordered, so
+1. Two sets that link share some shingles among the rarest of each; how many
+   follows from the threshold. Sets that share one, and whose sizes can link at
+   all, form a tile, and a set that is in too few tiles links with none. How rare a shingle is need only be ordered, so
    counts are kept in a sketch of fixed size.
 2. Each set names the largest of its tiles, where it is compared with all
    others. Pairs that no such comparison covers are compared by themselves.
@@ -34,6 +34,8 @@ from cinestar.llm.store import read_documents, stored
 
 #: Sets of a tile that one task compares with as many others.
 TILE_SETS = 1_000
+#: One more shingle in this many must be shared, which sifts chance hits out of long texts.
+SHARE_ONE_IN = 50
 #: Counters of the sketch, and bits of the filter of sets to compare (16 MB).
 _COUNTERS, _FILTER_BITS, _SLICES = 1 << 20, 1 << 27, 64
 _ROWS = "row_key long, doc_id long, size long, set_key long"
@@ -166,8 +168,8 @@ def _tiles(texts: DataFrame, words: int, percent: int, rarity: np.ndarray, bucke
             found = []
             for _, data, bounds in byte_chunks(batch.column(2)):
                 sets = ShingleSets(data, bounds, words, shared.value)
-                # A linked set shares at least percent of this one's shingles, so one of the first of these.
-                first = sets.sizes - -(-sets.sizes * percent // 100) + 1
+                # A linked set shares at least percent of this one's shingles, so so many of the first of these.
+                first = sets.sizes - -(-sets.sizes * percent // 100) + 1 + sets.sizes // SHARE_ONE_IN
                 rare = np.arange(len(sets.text)) - sets.starts[sets.text] < first[sets.text]
                 text = sets.text[rare]
                 found.append((sets.shingles[rare], sets.keys[text], sets.sizes[text]))
@@ -280,17 +282,20 @@ def _uncovered_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
 def linked_sets(texts: DataFrame, rows: DataFrame, rarity: np.ndarray, words: int, percent: int) -> DataFrame:
     """(a, b): links between set keys that connect all sets that link."""
     buckets = max(16, rows.count() // 4_000)
-    tiles = stored(_tiles(texts, words, percent, rarity, buckets), "tiles")
+    found = stored(_tiles(texts, words, percent, rarity, buckets), "tiles")
+    # A set is in a tile for every rare shingle that it shares with a linked one, which may be the smaller.
+    least = 1 + F.floor(F.floor(F.first("size") * percent / 100) / SHARE_ONE_IN)
+    backed = found.groupBy("set_key").agg(F.count(F.lit(1)).alias("n"), least.alias("least")).where("n >= least")
+    left = found.join(backed.select("set_key"), "set_key", "left_semi").select("tile", "set_key", "size")
+    full = left.groupBy("tile").agg(F.count(F.lit(1)).alias("tile_size")).where("tile_size > 1")
+    tiles = stored(left.join(full, "tile"), "backed-tiles")
     sets = stored(
-        tiles.groupBy("set_key").agg(
-            F.max_by("tile", F.struct("tile_size", "tile")).alias("main"), F.sort_array(F.collect_list("tile")).alias("tiles")
-        ),
-        "tile-members",
+        tiles.groupBy("set_key").agg(F.max_by("tile", F.struct("tile_size", "tile")).alias("main")), "largest-tiles"
     )
 
     # Every set that is in the largest tile of some set goes there once, or once for each pair of parts.
     mains = sets.select(F.col("main").alias("tile")).distinct()
-    members = tiles.join(mains, "tile", "left_semi").join(sets.select("set_key", "main"), "set_key")
+    members = stored(tiles.join(mains, "tile", "left_semi").join(sets, "set_key"), "tile-members")
     parts = F.ceil(F.col("tile_size") / TILE_SETS).cast("int")
     part = F.pmod(F.xxhash64("set_key"), parts).cast("int")
     others = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.least(k, part), F.greatest(k, part)))
@@ -300,8 +305,11 @@ def linked_sets(texts: DataFrame, rows: DataFrame, rarity: np.ndarray, words: in
     def uncovered(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _uncovered_pairs(pa.Table.from_batches(list(batches)), percent)
 
+    met = members.groupBy("set_key").agg(F.first("main").alias("main"), F.collect_list("tile").alias("tiles"))
+    mixed = tiles.join(sets, "set_key").groupBy("tile").agg(F.min("main").alias("a"), F.max("main").alias("b")).where("a <> b")
     pairs = (
-        tiles.join(sets, "set_key")
+        tiles.join(mixed.select("tile"), "tile", "left_semi")
+        .join(met, "set_key")
         .groupBy(F.pmod("tile", F.lit(buckets)).alias("bucket"))
         .applyInArrow(uncovered, "a long, b long")
         .distinct()
