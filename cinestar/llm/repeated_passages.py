@@ -36,7 +36,7 @@ from cinestar.llm.store import read_documents, stored
 
 WINDOW = 100
 SEED = 32
-_CHUNK = 8 << 20
+_CHUNK = 4 << 20
 _ROWS = "bucket long, keys binary, contents binary, doc_ids binary, places binary, counts binary"
 _FOUND = "chunk long, whole boolean, starts binary, counts binary"
 
@@ -182,7 +182,7 @@ def _suffixes(chunk: Chunk, starts: np.ndarray, counts: np.ndarray) -> tuple[np.
 
 def removed_bytes(chunks: DataFrame) -> DataFrame:
     """(chunk, whole, starts, counts): the repeated windows of each chunk that other chunks or phrases tell of."""
-    buckets = max(16, chunks.count() // 2)
+    buckets = max(16, chunks.count() // 4)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
