@@ -36,7 +36,7 @@ from cinestar.llm.store import read_documents, stored
 
 WINDOW = 100
 SEED = 32
-_CHUNK = 4 << 20
+_CHUNK = 8 << 20
 _ROWS = "bucket long, keys binary, contents binary, doc_ids binary, places binary, counts binary"
 _FOUND = "chunk long, whole boolean, starts binary, counts binary"
 
@@ -109,7 +109,8 @@ def _parse(chunk: Chunk) -> tuple[np.ndarray, ...]:
 
 def _dealt(chunk: Chunk, buckets: int, keys, contents, text, starts, counts) -> pa.RecordBatch:
     """Rows for the buckets that ``keys`` belong to."""
-    bucket = (keys >> np.uint64(32)).astype(np.int64) * buckets >> 32
+    # Triggers are the smallest of many hashes, so they are spread anew.
+    bucket = (mix(keys) >> np.uint64(32)).astype(np.int64) * buckets >> 32
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     used = [k for k in range(buckets) if cuts[k + 1] > cuts[k]]
@@ -182,7 +183,7 @@ def _suffixes(chunk: Chunk, starts: np.ndarray, counts: np.ndarray) -> tuple[np.
 
 def removed_bytes(chunks: DataFrame) -> DataFrame:
     """(chunk, whole, starts, counts): the repeated windows of each chunk that other chunks or phrases tell of."""
-    buckets = max(16, chunks.count() // 4)
+    buckets = max(16, chunks.count() // 2)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
