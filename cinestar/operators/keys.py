@@ -53,15 +53,15 @@ def assign_dense_keys(
     counts = sorted(
         (r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count("*").alias("n")).collect()
     )
-    offsets: list[tuple[int, int]] = []
+    if not counts:
+        return ordered.withColumn(key_col, F.lit(None).cast("bigint"))
+    offsets = [0] * (counts[-1][0] + 1)
     running = start
     for part, count in counts:
-        offsets.append((part, running))
+        offsets[part] = running
         running += count
-    if not offsets:
-        return ordered.withColumn(key_col, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[F.lit(x) for pair in offsets for x in pair])
+    offset = F.get(F.lit(offsets).cast("array<bigint>"), F.col("_part"))
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return tagged.withColumn(
-        key_col, (offset_map[F.col("_part")] + position + 1).cast("bigint")
+        key_col, (offset + position + 1).cast("bigint")
     ).drop("_part", "_mono")

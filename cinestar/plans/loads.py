@@ -154,6 +154,18 @@ class Warehouse:
             rows = rows.unionByName(staged.old_state.where(F.col("kind").isin("file", "batch")))
         self.state.commit(rows.distinct())
 
+    def commit_full_load(self, batch_id: str) -> None:
+        """Commit a load of the whole sources, so that nightly runs continue from it."""
+        append_batch(conformed_records(self.src["ref_feed"]), self.table_path("lookups"), batch_id)
+        changes = None
+        for table in LANDED_TABLES:
+            part = self.src[table].select(F.lit(MARK_NAMES[table]).alias("name"), "indate")
+            changes = part if changes is None else changes.unionByName(part)
+        marks = {r["name"]: r["mark"] for r in changes.groupBy("name").agg(F.max("indate").alias("mark")).collect()}
+        files = self.src["ref_feed"].select(F.col("file_name").alias("name")).distinct()
+        latest = max((m for m in marks.values() if m is not None), default=None)
+        self.commit(StagedBatch(batch_id, latest, [], marks, files, self.state.latest()), (batch_id,))
+
     # -- refresh
 
     def refresh(self, batch_id: str) -> list[tuple[str, int]]:
@@ -251,6 +263,7 @@ def run_full_load(spark: SparkSession, source_dir: str, root: str) -> dict[str,
         found = found.unionByName(v)
     found = found.unionByName(orphan_values(ref_df, parent_df))
     audit["_key_violations"] = {"rows": append_batch(found, wh.reject_path("keys"), batch)}
+    wh.commit_full_load(batch)
     return audit
 
 

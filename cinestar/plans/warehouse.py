@@ -20,7 +20,7 @@ Plans are shaped for large inputs: picks of one lookup row per key run as
 window group limits, key resolution aggregates each dimension to one row per
 business key before joining, and the movie x cast x company expansion joins
 already-resolved narrow inputs on ``movie_id`` so both sides of the expansion
-are hash-partitioned once (adaptive execution splits a movie with a huge cast).
+are hash-partitioned once. One task expands a movie, however large its cast.
 """
 
 from __future__ import annotations

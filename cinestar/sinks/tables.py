@@ -2,9 +2,8 @@
 
 * ``replace_table`` overwrites a staging table with the current batch; an
   empty batch still leaves an empty, readable table.
-* ``append_batch`` appends under a ``batch_id`` partition with dynamic
-  partition overwrite, so rerunning a batch replaces its rows instead of
-  duplicating them, and a reader sees a batch complete or not at all.
+* ``append_batch`` writes the ``batch_id`` partition of its batch, so rerunning
+  a batch replaces its rows, also by none; readers name the committed batches.
 * ``CommittedState`` keeps small control rows (extraction marks, consumed
   files, committed batches) as numbered versions; a version counts once its
   write committed (Spark's ``_SUCCESS`` marker), so a failed run never leaves
@@ -43,15 +42,11 @@ def replace_table(df: DataFrame, path: str) -> int:
 
 
 def append_batch(df: DataFrame, path: str, batch_id: str) -> int:
-    """Append ``df`` under ``batch_id``, replacing that batch if it exists."""
-    tagged = df.withColumn("batch_id", F.lit(batch_id))
-    return observed_write(
-        tagged,
-        lambda d: d.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path),
-    )
+    """Append ``df`` under ``batch_id``, replacing that batch if it exists.
+
+    The batch's own folder is written, so a rerun without rows leaves an empty batch.
+    """
+    return replace_table(df, f"{path}/batch_id={batch_id}")
 
 
 def read_table(spark: SparkSession, path: str, ddl: str, batches: list[str] | None = None) -> DataFrame:

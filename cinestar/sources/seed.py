@@ -24,10 +24,12 @@ def parse_tuples(lines: DataFrame, schema: T.StructType, value_col: str = "value
     """Tuple lines to typed rows; other lines (INSERT headers, blanks) are skipped."""
     tuples = lines.where(F.ltrim(F.col(value_col)).startswith("("))
     body = F.regexp_replace(F.col(value_col), r"^\s*\(|\)\s*[,;]?\s*$", "")
+    # Quoted text is matched first and kept, so only an unquoted NULL becomes an empty field.
+    body = F.regexp_replace(body, r"('[^']*+(?:''[^']*+)*+')|\bNULL\b", "$1")
     as_text = ", ".join(f"`{f.name}` string" for f in schema.fields)
     parsed = F.from_csv(
         body, as_text,
-        {"quote": "'", "escape": "'", "nullValue": "NULL", "ignoreLeadingWhiteSpace": "true",
+        {"quote": "'", "escape": "'", "nullValue": "\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": "true",
          "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"},
     )
     rec = tuples.select(parsed.alias("_t"))
