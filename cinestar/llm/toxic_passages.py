@@ -135,8 +135,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [{w for w in _WORD.findall((t or "").lower()) if len(w) > 6} for t in batch.column("text").to_pylist()]
-            smallest = [min((zlib.crc32(w.encode()) for w in found), default=-1) for found in words]
+            smallest = []
+            for text in batch.column("text").to_pylist():
+                words = {w for w in _WORD.findall((text or "").lower()) if len(w) > 6} or {text or ""}
+                smallest.append(min(zlib.crc32(w.encode()) for w in words))
             yield batch.append_column("fingerprint", pa.array(smallest, pa.int64()))
 
     # Only the ids of the bounded sample are sent to every task.
