@@ -35,7 +35,7 @@ MARK = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 #: Different words whose ids one worker remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 _WORDS = re.compile(r" *[^ ]+(?: +$)?| +")
 
 
@@ -118,6 +118,8 @@ class PieceTokenizer:
             model = file.read()
         self.tokenizer, self._by_word = build_tokenizer(model)
         self._other = sentencepiece.SentencePieceProcessor(model_proto=model)
+        size = self.tokenizer.get_vocab_size()
+        self._pieces = [self.tokenizer.id_to_token(k).replace(MARK, " ") for k in range(size)]
         self._forget()
 
     def _forget(self) -> None:
@@ -135,13 +137,20 @@ class PieceTokenizer:
         ours = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         theirs = self._other.encode(words, num_threads=1)
         unlike = [a != b for a, b in zip(ours, theirs)]
-        lost = [a != b for a, b in zip(self.tokenizer.decode_batch(ours, skip_special_tokens=False), words)]
+        lost = [self._decoded(ids) != word for ids, word in zip(ours, words)]
         self._place.update(zip(words, range(len(self._place), len(self._place) + len(words))))
         sizes = np.fromiter(map(len, theirs), np.int64, len(words))
         self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(theirs), np.int32, sizes.sum()))
         self._sizes = np.append(self._sizes, sizes)
         self._unlike = np.append(self._unlike, np.array([unlike, lost], bool), axis=1)
 
+    def _decoded(self, ids: list[int]) -> str:
+        """The word that ``ids`` stand for; only byte pieces need the tokenizer's own decoder."""
+        text = "".join([self._pieces[k] for k in ids])
+        if "<0x" in text or text[:1] != " ":
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return text[1:]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids of all texts in a row, ids of each text, its words that differ or don't decode to themselves)."""
         split = [self._split(text) for text in texts]
