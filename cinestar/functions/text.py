@@ -1,11 +1,26 @@
-"""Text length rules of the warehouse columns."""
+"""Text length rules of the warehouse columns, and names made comparable."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# A run of characters with Unicode's White_Space property.
+WHITE_SPACE = "[\\u0009-\\u000d\\u0020\\u0085\\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
+
+
+@F.pandas_udf(T.StringType())
+def _composed(text: pd.Series) -> pd.Series:
+    return text.str.normalize("NFC")
+
+
+def comparable_name(c: Column | str) -> Column:
+    """Text with accents composed, in lower case, and single blanks between words only."""
+    return F.btrim(F.regexp_replace(F.lower(_composed(c)), WHITE_SPACE, " "))
 
 
 def char_length(c: Column | str) -> Column:

@@ -19,16 +19,18 @@ def once_per_entity(
     groups: Sequence[str],
     entity: str,
     value: str,
+    rows: str | None = None,
 ) -> DataFrame:
     """Per group: ``movies`` (distinct entities), ``revenue`` (each entity's
-    value once) and ``revenue_fact_sum`` (the plain sum over input rows).
+    value once) and ``revenue_fact_sum`` (the plain sum over input rows, each
+    taken ``rows`` times where that column is given).
 
     The first aggregate runs on (group, entity); partial aggregation on every
     map task collapses a hot entity's many rows before the shuffle.
     """
     per_entity = df.groupBy(*groups, entity).agg(
         F.max(value).alias("_once"),
-        F.sum(value).alias("_all"),
+        F.sum(F.col(value) * F.col(rows) if rows else F.col(value)).alias("_all"),
     )
     return per_entity.groupBy(*groups).agg(
         F.count("*").alias("movies"),

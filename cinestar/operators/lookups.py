@@ -4,7 +4,6 @@ Every join of the loads is a single-column equi-join against a lookup table:
 
 * ``pick_one``: keep one lookup row per key under an explicit ranking, so a
   left join to it never adds rows.
-* ``lookup_all``: left join keeping every match (row counts may grow).
 * ``highest_key``: swap a business key for the highest surrogate key stored
   under it.
 * ``join_null_safe``: key equality where NULL equals NULL.
@@ -35,11 +34,6 @@ def pick_one(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -
     return present.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
-def lookup_all(main: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left outer join keeping one output row per match, NULLs on a miss."""
-    return main.join(lookup, on, "left")
-
-
 def highest_key(dim: DataFrame, bk: str, pk: str) -> DataFrame:
     """(bk, pk): the highest surrogate key stored under each business key.
 

@@ -1,20 +1,19 @@
 """Keyed merges into stored snapshot tables (upserts) on plain Parquet.
 
-A snapshot holds one row per key. It is stored partitioned by a hash bucket
-of the key, so a merge rewrites only the buckets its batch touches:
+A snapshot holds one row per key, stored in buckets by a hash of the key:
 
-1. tag the batch with its bucket and list the touched buckets (at most
-   ``buckets`` values reach the driver);
-2. read the stored rows of those buckets (partition pruning), union the
-   batch, and keep the winner per key;
-3. materialize the result with ``checkpoint()`` (cutting the read of the
-   table out of the lineage) and overwrite just those bucket partitions.
+    merge=<n>/_bucket=<b>/     the buckets that merge n wrote
+    manifest/v=<n>/            which merge holds each bucket, and the merged batches
+
+A merge reads the buckets its batch touches, keeps the winner per key, writes
+those buckets beside the stored ones and then commits a new manifest. Stored
+files are never overwritten, so a merge interrupted anywhere leaves the
+snapshot as it was, and readers see it before or after a merge, never between.
 
 The winner is chosen by a total order (change time first, NULL oldest, then
 the whole row), so the snapshot does not depend on how rows were split into
-batches or in which order the batches came, and merging a batch twice
-changes nothing. A merge interrupted half way is repaired by merging the
-same batch again.
+batches or in which order the batches came. A batch merged under an id counts
+once, however often it is merged again.
 """
 
 from __future__ import annotations
@@ -26,17 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinestar.operators.versions import latest_per_key
-from cinestar.session import ensure_checkpointing
-from cinestar.sinks.tables import path_exists
+from cinestar.sinks.tables import CommittedVersions, remove_folder
 
 BUCKET = "_bucket"
+MANIFEST_DDL = "buckets int, bucket int, merge int, batch string"
 
 
 class KeyedSnapshot:
     """A Parquet snapshot table at ``path`` keyed by ``keys``.
 
     ``combine`` turns the union of stored rows and a batch into one row per
-    key; the default keeps the latest version by ``ts_col``.
+    key; the default keeps the latest version by ``ts_col``. ``buckets`` is
+    fixed by the first merge; it defaults to the session's shuffle partitions.
     """
 
     def __init__(
@@ -46,49 +46,75 @@ class KeyedSnapshot:
         keys: Sequence[str],
         ddl: str,
         ts_col: str = "indate",
-        buckets: int = 64,
+        buckets: int | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.ddl = ddl
-        self.ts_col = ts_col
-        self.buckets = buckets
-        self.combine = combine or (lambda df: latest_per_key(df, self.keys, self.ts_col))
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        self.schema = T.StructType.fromDDL(ddl)
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.combine = combine or (lambda df: latest_per_key(df, self.keys, ts_col))
+        self.manifest = CommittedVersions(spark, f"{self.path}/manifest", MANIFEST_DDL)
+        self._own_merges: set[int] = set()
+
+    def _stored(self) -> tuple[int, dict[int, int], set[str]]:
+        """Bucket count, the merge that holds each bucket, and the merged batch ids."""
+        latest = self.manifest.latest()
+        rows = [] if latest is None else latest.collect()
+        held = {r["bucket"]: r["merge"] for r in rows if r["bucket"] is not None}
+        return (
+            rows[0]["buckets"] if rows else self.buckets,
+            held,
+            {r["batch"] for r in rows if r["batch"] is not None},
+        )
 
     def read(self) -> DataFrame:
         """The whole snapshot, one row per key."""
-        return self.read_buckets(None)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert ``batch`` into the snapshot, rewriting only touched buckets."""
-        ensure_checkpointing(self.spark)
-        columns = [f.name for f in self.read().schema.fields]
-        tagged = batch.select(*columns).withColumn(BUCKET, self._bucket())
-        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = self.read_buckets(touched)
-        merged = self.combine(stored.unionByName(tagged.drop(BUCKET)))
-        result = merged.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        return self._read(self._stored()[1])
+
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Upsert ``batch``, rewriting only the buckets it touches.
 
-    def read_buckets(self, touched: list[int] | None) -> DataFrame:
-        """Stored rows of the given buckets (all buckets when None)."""
-        schema = T.StructType.fromDDL(self.ddl)
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        stored = self.spark.read.schema(full).parquet(self.path)
-        if touched is not None:
-            stored = stored.where(F.col(BUCKET).isin(touched))
-        return stored.drop(BUCKET)
+        With a ``batch_id``, a batch that was merged before changes nothing.
+        """
+        buckets, held, merged_batches = self._stored()
+        if batch_id is not None and batch_id in merged_batches:
+            return
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        rows = batch.select(*self.schema.fieldNames())
+        touched = [r[0] for r in rows.select(bucket.alias(BUCKET)).distinct().collect()]
+        number = self.manifest.version() + 1
+        if touched:
+            stored = self._read({b: m for b, m in held.items() if b in set(touched)})
+            (
+                self.combine(stored.unionByName(rows))
+                .withColumn(BUCKET, bucket)
+                .repartition(BUCKET)
+                .write.mode("overwrite")
+                .partitionBy(BUCKET)
+                .parquet(self._merge_path(number))
+            )
+            self._own_merges.add(number)
+        now_held = held | dict.fromkeys(touched, number)
+        batches = merged_batches | ({batch_id} if batch_id is not None else set())
+        entries = [(buckets, b, m, None) for b, m in now_held.items()]
+        entries += [(buckets, None, None, name) for name in batches]
+        self.manifest.commit(self.spark.createDataFrame(entries, MANIFEST_DDL))
+        self._drop_superseded(set(held.values()) | set(now_held.values()))
+
+    def _merge_path(self, number: int) -> str:
+        return f"{self.path}/merge={number}"
+
+    def _read(self, held: dict[int, int]) -> DataFrame:
+        if not held:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self._merge_path(m)}/{BUCKET}={b}" for b, m in sorted(held.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _drop_superseded(self, needed: set[int]) -> None:
+        """Remove merges written by this object that neither the latest
+        manifest nor the one before it (which readers may still use) names."""
+        for number in self._own_merges - needed:
+            remove_folder(self.spark, self._merge_path(number))
+        self._own_merges &= needed

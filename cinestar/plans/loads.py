@@ -6,15 +6,18 @@ A warehouse lives under one root folder:
     warehouse/<table>/batch_id=<id>/   the five star tables, appended per batch
     warehouse/lookups/batch_id=<id>/   conformed reference records per batch
     rejects/<kind>/batch_id=<id>/      quarantined rows with a reason
+    archive/ref_feed/batch_id=<id>/    lines of the feed files a batch consumed
     state/v=<n>/               committed marks, consumed files and batches
+    open_run/v=<n>/            upper bound and feed files of the run under way
 
-A nightly run fixes its upper bound first, stages every landed table's rows
+A nightly run first stores its upper bound and its feed files, so that a
+restart after a failure repeats the same batch. It stages every landed table's rows
 changed since its mark and every unread reference file, then appends the
 dimensions built from that batch and the fact resolved against the whole
 stored dimensions, and only then commits the new marks together with the
-batch id. Readers see committed batches only, and a batch is written with
-dynamic partition overwrite, so repeating a failed run replaces its partial
-output instead of duplicating it.
+batch id. Readers see committed batches only, and each batch has a folder of
+its own, so repeating a failed run replaces its partial output instead of
+duplicating it.
 """
 
 from __future__ import annotations
@@ -26,19 +29,33 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.operators.constraints import duplicate_keys, orphan_values
-from cinestar.operators.incremental import delta, latest_change, marks_by_name
+from cinestar.operators.incremental import delta, latest_change, marks_by_name, ntz_literal
 from cinestar.plans.warehouse import StarBuild
-from cinestar.schemas import LANDED_SCHEMAS, LANDED_TABLES, MARK_NAMES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from cinestar.schemas import (
+    LANDED_SCHEMAS,
+    LANDED_TABLES,
+    MARK_NAMES,
+    OTHER_SCHEMAS,
+    WAREHOUSE_SCHEMAS,
+    WAREHOUSE_TABLES,
+)
 from cinestar.session import new_work_dir
-from cinestar.sinks.tables import STATE_DDL, CommittedState, append_batch, read_table, replace_table
+from cinestar.sinks.tables import (
+    STATE_DDL,
+    CommittedState,
+    append_batch,
+    path_exists,
+    read_table,
+    replace_table,
+)
 from cinestar.sources.calendar import calendar_rejects as calendar_reject_rows
-from cinestar.sources.calendar import parse_calendar
+from cinestar.sources.calendar import accepted_calendar, parse_calendar
 from cinestar.sources.feeds import FEED_NAMES, conformed_records, latest_records
 from cinestar.sources.landed import SourceTables, load_sources
 
 LOOKUP_DDL = "feed string, id bigint, code string, name string, landed_at timestamp_ntz, line_no int"
 REJECT_DDL = {
-    "dimension": "table_name string, bk bigint, reason string",
+    "dimension": "table_name string, bk bigint, reason string, rows bigint",
     "unresolved": "movie_id bigint, person_id bigint, company_id bigint, release_date date, reason string",
     "calendar": "sheet string, row_no int, date_cell string, reason string",
 }
@@ -65,6 +82,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.src = src
         self.state = CommittedState(spark, f"{self.root}/state")
+        self.open_run = CommittedState(spark, f"{self.root}/open_run")
 
     # -- paths and committed state
 
@@ -88,17 +106,48 @@ class Warehouse:
         return rows.select(F.col("name").alias("tablename"), F.col("ts").alias("lastdate"))
 
     def committed_batches(self) -> list[str]:
-        rows = self._state_rows("batch")
-        return [] if rows is None else sorted(r["name"] for r in rows.select("name").collect())
+        return self.state.names("batch")
+
+    def read(self, table: str) -> DataFrame:
+        """The committed rows of a warehouse table."""
+        return read_table(self.spark, self.table_path(table), WAREHOUSE_SCHEMAS[table], self.committed_batches())
+
+    def create_tables(self) -> None:
+        """Create the declared tables that don't exist yet, without rows."""
+        for table, ddl in WAREHOUSE_SCHEMAS.items():
+            if not path_exists(self.spark, self.table_path(table)):
+                append_batch(self.spark.createDataFrame([], ddl), self.table_path(table), "declared")
 
     # -- staging
 
+    def _start_run(self, run_time: dt.datetime | None) -> tuple[dt.datetime | None, DataFrame]:
+        """Upper bound and feed lines of the run that follows the latest commit.
+
+        Both are stored when the run first starts and taken from there when it
+        is started again, unless another ``run_time`` is asked for.
+        """
+        run = f"after-{self.state.version():06d}"
+        stored = self.open_run.latest()
+        known = [] if stored is None else stored.where((F.col("kind") == "run") & (F.col("name") == run)).collect()
+        if not known or run_time not in (None, known[0]["ts"]):
+            run_time = run_time or latest_change([self.src[t] for t in LANDED_TABLES])
+            files = self.src["ref_feed"].select(F.lit("file").alias("kind"), F.col("file_name").alias("name")).distinct()
+            consumed = self._state_rows("file")
+            if consumed is not None:
+                files = files.join(consumed.select("name"), "name", "left_anti")
+            bound = self.spark.createDataFrame([("run", run, run_time)], STATE_DDL)
+            self.open_run.commit(bound.unionByName(files, allowMissingColumns=True))
+            stored = self.open_run.latest()
+        else:
+            run_time = known[0]["ts"]
+        unread = stored.where(F.col("kind") == "file").select(F.col("name").alias("file_name"))
+        return run_time, self.src["ref_feed"].join(unread, "file_name", "left_semi")
+
     def stage(self, run_time: dt.datetime | None = None) -> StagedBatch:
         """Extract every delta into staging; marks are not committed here."""
         old_state = self.state.latest()
         marks = marks_by_name(self.marks())
-        if run_time is None:
-            run_time = latest_change([self.src[t] for t in LANDED_TABLES])
+        run_time, lines = self._start_run(run_time)
         # The batch id depends only on the committed state and the upper bound:
         # a rerun before the commit repeats (and replaces) the same batch, a
         # run after it starts a new one.
@@ -116,11 +165,9 @@ class Warehouse:
             mark = max([m for m in (old, latest) if m is not None], default=None)
             new_marks[name] = mark
             audit.append((table, rows, mark))
-        lines = self.src["ref_feed"]
-        consumed = self._state_rows("file")
-        if consumed is not None:
-            lines = lines.join(consumed.select(F.col("name").alias("file_name")), "file_name", "left_anti")
-        records = conformed_records(lines)
+        archive = f"{self.root}/archive/ref_feed"
+        append_batch(lines, archive, batch_id)
+        records = conformed_records(read_table(self.spark, archive, OTHER_SCHEMAS["ref_feed"], [batch_id]))
         for feed in FEED_NAMES:
             rows = replace_table(records.where(F.col("feed") == feed), self.staging_path(feed))
             audit.append((feed, rows, None))
@@ -156,6 +203,7 @@ class Warehouse:
 
     def commit_full_load(self, batch_id: str) -> None:
         """Commit a load of the whole sources, so that nightly runs continue from it."""
+        append_batch(self.src["ref_feed"], f"{self.root}/archive/ref_feed", batch_id)
         append_batch(conformed_records(self.src["ref_feed"]), self.table_path("lookups"), batch_id)
         changes = None
         for table in LANDED_TABLES:
@@ -190,7 +238,7 @@ class Warehouse:
         counts.append(("datedim", append_batch(new_dates, self.table_path("datedim"), batch_id)))
         for table in ("moviedim", "persondim", "productiondim"):
             counts.append((table, append_batch(getattr(build, table), self.table_path(table), batch_id)))
-        append_batch(build.dimension_rejects().drop("rows"), self.reject_path("dimension"), batch_id)
+        append_batch(build.dimension_rejects(), self.reject_path("dimension"), batch_id)
         dims = {
             t: read_table(self.spark, self.table_path(t), WAREHOUSE_SCHEMAS[t], batches=[*committed, batch_id])
             for t in PK_COLUMNS
@@ -205,6 +253,11 @@ class Warehouse:
 
 
 def run_full_load(spark: SparkSession, source_dir: str, root: str) -> dict[str, dict[str, int]]:
+    """``load_whole_tables`` over the landed tables under ``source_dir``."""
+    return load_whole_tables(load_sources(spark, source_dir), root)
+
+
+def load_whole_tables(src: SourceTables, root: str) -> dict[str, dict[str, int]]:
     """Build all five tables from the whole landed tables into ``root``.
 
     Every table is written under the batch id ``full`` (a rerun replaces it).
@@ -212,7 +265,7 @@ def run_full_load(spark: SparkSession, source_dir: str, root: str) -> dict[str,
     rejects are written with their reason; primary and foreign keys are
     checked on the written tables. Returns read / written / rejected counts.
     """
-    src = load_sources(spark, source_dir)
+    spark = src.spark
     wh = Warehouse(spark, root, src)
     build = StarBuild(src)
     batch = "full"
@@ -224,9 +277,9 @@ def run_full_load(spark: SparkSession, source_dir: str, root: str) -> dict[str,
     written = append_batch(build.datedim, wh.table_path("datedim"), batch)
     audit["datedim"] = {"rows_read": cal_read, "rows_written": written, "rows_rejected": cal_rejected}
 
-    rejects = build.dimension_rejects()
+    append_batch(build.dimension_rejects(), wh.reject_path("dimension"), batch)
+    rejects = read_table(spark, wh.reject_path("dimension"), REJECT_DDL["dimension"], [batch])
     rejected_by_table = {r["table_name"]: r["n"] for r in rejects.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
-    append_batch(rejects.drop("rows"), wh.reject_path("dimension"), batch)
     for table in ("moviedim", "persondim", "productiondim"):
         written = append_batch(getattr(build, table), wh.table_path(table), batch)
         rej = int(rejected_by_table.get(table, 0) or 0)
@@ -319,6 +372,24 @@ def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, rows bigint")
 
 
+def first_load_then_nightly(spark: SparkSession, source_dir: str,
+                            cutoff: dt.datetime = dt.datetime(2024, 1, 15, 2)) -> DataFrame:
+    """A full load of the rows changed up to ``cutoff``, then a nightly run for
+    the later ones into the same warehouse: rows of both and keys stored."""
+    root = new_work_dir(spark, "warehouse")
+    src = load_sources(spark, source_dir)
+    early = {t: src[t].where(F.col("indate").isNull() | (F.col("indate") <= ntz_literal(cutoff))) for t in LANDED_TABLES}
+    first = load_whole_tables(SourceTables(spark, source_dir, early), root)
+    _, counts = run_daily(spark, source_dir, root)
+    nightly = dict(counts)
+    wh = Warehouse(spark, root, src)
+    keys = {t: wh.read(t).agg(F.count_distinct(pk)).collect()[0][0] for t, pk in PK_COLUMNS.items()}
+    return spark.createDataFrame(
+        [(t, first[t]["rows_written"], nightly[t], keys.get(t)) for t in WAREHOUSE_TABLES],
+        "target string, first_rows bigint, nightly_rows bigint, distinct_keys bigint",
+    )
+
+
 # ---------------------------------------------------------------- single tables
 
 
@@ -327,7 +398,7 @@ def _write_dimension(spark: SparkSession, source_dir: str, table: str) -> DataFr
     wh = Warehouse(spark, root, load_sources(spark, source_dir))
     build = StarBuild(wh.src)
     rejects = build.dimension_rejects().where(F.col("table_name") == table)
-    append_batch(rejects.drop("rows"), wh.reject_path("dimension"), "full")
+    append_batch(rejects, wh.reject_path("dimension"), "full")
     append_batch(getattr(build, table), wh.table_path(table), "full")
     return read_table(spark, wh.table_path(table), WAREHOUSE_SCHEMAS[table], ["full"])
 
@@ -345,9 +416,12 @@ def build_production_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension; rejected rows and repeated keys are written beside it."""
     root = new_work_dir(spark, "warehouse")
     wh = Warehouse(spark, root, load_sources(spark, source_dir))
     append_batch(calendar_reject_rows(wh.src["calendar_sheet"]), wh.reject_path("calendar"), "full")
+    repeated = duplicate_keys(accepted_calendar(wh.src["calendar_sheet"]), "date_pk")
+    append_batch(repeated, wh.reject_path("repeated_dates"), "full")
     append_batch(StarBuild(wh.src).datedim, wh.table_path("datedim"), "full")
     return read_table(spark, wh.table_path("datedim"), WAREHOUSE_SCHEMAS["datedim"], ["full"])
 
@@ -359,17 +433,34 @@ def build_movies_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_batch_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
-    """moviedim appended under b1, again under b1 (a rerun), then under b2."""
-    path = f"{new_work_dir(spark, 'warehouse')}/warehouse/moviedim"
-    rows = StarBuild(load_sources(spark, source_dir)).moviedim
+    """moviedim appended under b1, again under b1 (a rerun), then under b2;
+    each batch is read once it is committed."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), load_sources(spark, source_dir))
+    rows = StarBuild(wh.src).moviedim
     for batch in ("b1", "b1", "b2"):
-        append_batch(rows, path, batch)
-    stored = spark.read.schema(WAREHOUSE_SCHEMAS["moviedim"] + ", batch_id string").parquet(path)
-    return stored.groupBy("batch_id").agg(
+        append_batch(rows, wh.table_path("moviedim"), batch)
+        committed = sorted({*wh.committed_batches(), batch})
+        wh.state.commit(spark.createDataFrame([("batch", b, None) for b in committed], STATE_DDL))
+    stored = spark.read.schema(WAREHOUSE_SCHEMAS["moviedim"] + ", batch_id string").parquet(wh.table_path("moviedim"))
+    return stored.where(F.col("batch_id").isin(wh.committed_batches())).groupBy("batch_id").agg(
         F.count("*").alias("rows"), F.count_distinct("movie_pk").alias("distinct_pk")
     )
 
 
+def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Complete a warehouse that holds only the calendar: each table's columns and rows."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"), load_sources(spark, source_dir))
+    append_batch(StarBuild(wh.src).datedim, wh.table_path("datedim"), "full")
+    wh.create_tables()
+    wh.create_tables()
+    found = []
+    for table in WAREHOUSE_TABLES:
+        stored = spark.read.parquet(wh.table_path(table)).drop("batch_id")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored.schema.fields)
+        found.append((table, columns, stored.count()))
+    return spark.createDataFrame(found, "target string, table_columns string, rows bigint")
+
+
 def unresolved_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact combinations that fail key resolution, with the first missing dimension."""
     root = new_work_dir(spark, "warehouse")

@@ -15,7 +15,9 @@ from cinestar.operators.incremental import (
     marks_by_name,
     table_stats,
 )
-from cinestar.schemas import LANDED_TABLES, MARK_NAMES
+from cinestar.schemas import LANDED_TABLES, MARK_NAMES, OTHER_SCHEMAS
+from cinestar.session import new_work_dir
+from cinestar.sinks.tables import CommittedVersions
 from cinestar.sources.landed import SourceTables, load_sources
 
 
@@ -65,7 +67,10 @@ def extract_cast_delta(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def advance_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marks_after_run(load_sources(spark, source_dir))
+    """Write the marks after a run as one new version of the marks table and read it back."""
+    table = CommittedVersions(spark, new_work_dir(spark, "marks"), OTHER_SCHEMAS["meta_data"])
+    table.commit(marks_after_run(load_sources(spark, source_dir)))
+    return table.latest()
 
 
 def changed_feeds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinestar.functions.text import comparable_name
 from cinestar.operators.cube import once_per_entity
 from cinestar.operators.lookups import join_null_safe
 from cinestar.operators.versions import latest_per_key
 from cinestar.plans import warehouse
+from cinestar.session import new_work_dir
 from cinestar.sources.feeds import conform_lookups, lookup, parse_feed_lines
 from cinestar.sources.landed import SourceTables, load_sources
 
@@ -207,6 +209,31 @@ def gender_conflicts(movie_cast: DataFrame) -> DataFrame:
     )
 
 
+def common_movies(movie: DataFrame, cast: DataFrame, crew: DataFrame) -> DataFrame:
+    """Movies and revenue that each director and actor have in common.
+
+    The directors are stored with their movies' revenue and read back, so that
+    adaptive execution can split a film with a huge cast in the join.
+    """
+    spark = movie.sparkSession
+    revenue = latest_per_key(movie.select("movie_id", "revenue", "indate"), "movie_id").drop("indate")
+    directors = (
+        crew.where((comparable_name("job") == "director") & F.col("person_id").isNotNull())
+        .select("movie_id", F.col("person_id").alias("director_id"))
+        .distinct()
+        .join(revenue, "movie_id")
+    )
+    path = new_work_dir(spark, "directors")
+    directors.write.parquet(path)
+    actors = cast.select("movie_id", F.col("person_id").alias("actor_id")).where(F.col("actor_id").isNotNull()).distinct()
+    return (
+        actors.join(spark.read.parquet(path), "movie_id")
+        .where(F.col("director_id") != F.col("actor_id"))
+        .groupBy("director_id", "actor_id")
+        .agg(F.count("*").alias("movies"), F.sum("revenue").alias("revenue"))
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -272,3 +299,8 @@ def person_gender_pick(spark: SparkSession, source_dir: str) -> DataFrame:
     src = load_sources(spark, source_dir)
     cast = src["movie_cast"].where(F.col("person_id").isNotNull())
     return warehouse.person_gender_pick(cast, conform_lookups(src["ref_feed"]))
+
+
+def director_actor_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = load_sources(spark, source_dir)
+    return common_movies(src["movie"], src["movie_cast"], src["movie_crew"])

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestar.functions.text import comparable_name
 from cinestar.operators.constraints import duplicate_keys, orphan_values
+from cinestar.operators.lookups import first_miss
 from cinestar.operators.versions import latest_per_key
+from cinestar.plans.warehouse import StarBuild, star_build
 from cinestar.schemas import ENTITY_KEYS, LANDED_TABLES, LINK_TABLES, SOURCE_TEXT_LIMITS
 from cinestar.sources.calendar import CELLS, accepted_calendar
 from cinestar.sources.feeds import conform_lookups
@@ -161,6 +164,36 @@ def late_links(src: SourceTables) -> DataFrame:
     )
 
 
+def unlisted_movies(build: StarBuild) -> DataFrame:
+    """Current movies without a fact row, with the first key that keeps them out.
+
+    A movie has a fact row when it, its release date, one of its cast and one of
+    its companies have keys, so the fact itself needn't be built.
+    """
+    def movies_with(link: str, key: str, dim: DataFrame, bk: str) -> DataFrame:
+        known = dim.select(F.col(bk).alias(key)).distinct()
+        return build.sources[link].select("movie_id", key).distinct().join(known, key, "left_semi").select("movie_id").distinct()
+
+    movies = build.current_movies.select("movie_id", "title", "revenue", "release_date")
+    parts = [
+        ("movie", build.moviedim.select(F.col("movie_bk").alias("movie_id")).distinct(), "movie_id"),
+        ("person", movies_with("movie_cast", "person_id", build.persondim, "person_bk"), "movie_id"),
+        ("company", movies_with("movie_company", "company_id", build.productiondim, "production_bk"), "movie_id"),
+        ("date", build.datedim.select(F.col("date_date").alias("release_date")).distinct(), "release_date"),
+    ]
+    for name, known, key in parts:
+        movies = movies.join(known.withColumn(f"has_{name}", F.lit(True)), key, "left")
+    reason = first_miss([(name, F.col(f"has_{name}").isNull()) for name, _, _ in parts])
+    return movies.select("movie_id", "title", "revenue", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def shared_names(entities: DataFrame) -> DataFrame:
+    """Ids of (table_name, id, name) whose name, however it is written, another id of the table has."""
+    named = entities.select("table_name", "id", comparable_name("name").alias("name")).where(F.col("name") != "")
+    groups = named.groupBy("table_name", "name").agg(F.min("id").alias("first_id"), F.count("*").alias("ids"))
+    return named.join(groups.where(F.col("ids") > 1), ["table_name", "name"]).select("table_name", "id", "first_id", "ids")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -183,3 +216,18 @@ def source_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_bridge_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_links(load_sources(spark, source_dir))
+
+
+def movies_without_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return unlisted_movies(star_build(spark, source_dir))
+
+
+def same_name_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons and companies recorded under several ids with the same name."""
+    src = load_sources(spark, source_dir)
+    names = {"person": "person_name", "production_company": "company_name"}
+    return shared_names(_union([
+        latest_per_key(src[table], ENTITY_KEYS[table]).select(
+            F.lit(table).alias("table_name"), F.col(ENTITY_KEYS[table]).alias("id"), F.col(name).alias("name"))
+        for table, name in names.items()
+    ]))

@@ -69,14 +69,17 @@ def upsert_person_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_movie_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """movie_company change rows merged, in two batches, into a keyed link set."""
+    """movie_company change rows merged, in two batches, into a keyed link set.
+
+    The first batch is merged again at the end; its id makes that change nothing.
+    """
     links = KeyedSnapshot(
         spark, new_work_dir(spark, "movie_company_links"), ["movie_id", "company_id"], LINK_SET_DDL,
         combine=combine_link_sets,
     )
     first, second = _halves(load_sources(spark, source_dir)["movie_company"])
-    for batch in (first, second):
-        links.merge(summarize_links(batch))
+    for name, batch in (("first", first), ("second", second), ("first", first)):
+        links.merge(summarize_links(batch), name)
     return links.read()
 
 

@@ -19,8 +19,8 @@ fact a movie has one genre and a company one country.
 Plans are shaped for large inputs: picks of one lookup row per key run as
 window group limits, key resolution aggregates each dimension to one row per
 business key before joining, and the movie x cast x company expansion joins
-already-resolved narrow inputs on ``movie_id`` so both sides of the expansion
-are hash-partitioned once. One task expands a movie, however large its cast.
+already-resolved narrow inputs on ``movie_id`` in a way that lets adaptive
+execution split a film with a huge cast.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ from cinestar.operators.constraints import split_over_length
 from cinestar.operators.keys import assign_dense_keys
 from cinestar.operators.lookups import first_miss, highest_key, pick_one
 from cinestar.operators.versions import latest_per_key
-from cinestar.schemas import TEXT_LIMITS, WAREHOUSE_SCHEMAS
+from cinestar.schemas import TEXT_LIMITS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from cinestar.session import new_work_dir
 from cinestar.sources.calendar import accepted_calendar
 from cinestar.sources.feeds import conform_lookups, lookup
 from cinestar.sources.landed import SourceTables, load_sources
@@ -259,11 +260,14 @@ class StarBuild:
             "movie_id", "country_name"
         )
         role = self.language_pick.select("movie_id", "language_role")
+        # Links without a movie would all meet in one task of the movie join.
+        movies = known.join(country, "movie_id", "left").join(role, "movie_id", "left")
+        linked = (
+            links.where(F.col("movie_id").isNotNull()).join(movies, "movie_id", "left")
+            .unionByName(links.where(F.col("movie_id").isNull()), allowMissingColumns=True)
+        )
         return (
-            self.current_companies.join(links, "company_id", "left")
-            .join(known, "movie_id", "left")
-            .join(country, "movie_id", "left")
-            .join(role, "movie_id", "left")
+            self.current_companies.join(linked, "company_id", "left")
             .select(
                 F.col("company_id").alias("production_bk"),
                 F.col("company_name").alias("production_company"),
@@ -350,7 +354,13 @@ class StarBuild:
             .join(company_keys.withColumnRenamed("production_bk", "company_id"), "company_id", "left")
             .select("movie_id", "company_id", F.col("production_pk").alias("production_sk"))
         )
-        combos = movies.join(cast, "movie_id").join(companies, "movie_id")
+        # Stored and read back, so that both sides of the join with the cast are
+        # fresh shuffles: only then does adaptive execution split a film with a
+        # huge cast over several tasks.
+        spark = self.sources.spark
+        movie_side = new_work_dir(spark, "movie_companies")
+        movies.join(companies, "movie_id").write.parquet(movie_side)
+        combos = cast.join(spark.read.parquet(movie_side), "movie_id")
         reason = first_miss(
             [
                 ("movie", F.col("movie_sk").isNull()),
@@ -386,41 +396,55 @@ class StarBuild:
     # -- star
 
     @cached_property
-    def star(self) -> DataFrame:
-        return star_flat(self.moviesfact, self.moviedim, self.persondim, self.productiondim, self.datedim)
+    def star(self) -> Star:
+        return Star({t: getattr(self, t) for t in WAREHOUSE_TABLES})
+
+
+class Star:
+    """The five warehouse tables, joined on demand."""
+
+    # Dimension table: (key in the fact, key in the dimension).
+    LINKS = {
+        "moviedim": ("movie_sk", "movie_pk"),
+        "persondim": ("person_sk", "person_pk"),
+        "productiondim": ("production_sk", "production_pk"),
+        "datedim": ("date_sk", "date_pk"),
+    }
+    NOT_SHOWN = ("movie_runtime", "movie_budget", "movie_overview", "movie_release_date")
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self.tables = tables
+
+    def _join(self, facts: DataFrame, shown: dict[str, list[str]]) -> DataFrame:
+        for table, columns in shown.items():
+            fact_key, key = self.LINKS[table]
+            facts = facts.join(self.tables[table].select(F.col(key).alias(fact_key), *columns), fact_key)
+        return facts
+
+    def flat(self) -> DataFrame:
+        """Every fact row with the attributes of the four dimension rows it points to."""
+        shown = {
+            table: [c for c in table_columns(table) if c != key and c not in self.NOT_SHOWN]
+            for table, (_, key) in self.LINKS.items()
+        }
+        return self._join(self.tables["moviesfact"], shown).select(
+            *table_columns("moviesfact"), *[c for columns in shown.values() for c in columns]
+        )
 
+    def summary(self, *columns: str) -> DataFrame:
+        """The distinct fact rows in terms of ``columns`` (measures and
+        dimension attributes), with ``fact_rows``, how many rows each stands for.
 
-def star_flat(fact: DataFrame, moviedim: DataFrame, persondim: DataFrame,
-              productiondim: DataFrame, datedim: DataFrame) -> DataFrame:
-    """Every fact row with the attributes of the four dimension rows it points to."""
-    movie = moviedim.select(
-        F.col("movie_pk").alias("movie_sk"), "movie_bk", "movie_title", "movie_genre", "movie_language_code"
-    )
-    person = persondim.select(
-        F.col("person_pk").alias("person_sk"), "person_bk", "person_name", "person_gender",
-        "person_department", "person_job",
-    )
-    production = productiondim.select(
-        F.col("production_pk").alias("production_sk"), "production_bk", "production_company",
-        "production_country", "production_language",
-    )
-    date = datedim.select(
-        F.col("date_pk").alias("date_sk"), "date_date", "date_year", "date_quarter", "date_month_num",
-        "date_month_name",
-    )
-    return (
-        fact.join(movie, "movie_sk")
-        .join(person, "person_sk")
-        .join(production, "production_sk")
-        .join(date, "date_sk")
-        .select(
-            *table_columns("moviesfact"),
-            "movie_bk", "movie_title", "movie_genre", "movie_language_code",
-            "person_bk", "person_name", "person_gender", "person_department", "person_job",
-            "production_bk", "production_company", "production_country", "production_language",
-            "date_date", "date_year", "date_quarter", "date_month_num", "date_month_name",
+        The fact shrinks to one row per combination of the dimension keys that
+        matter before it meets a dimension, and the other dimensions aren't read.
+        """
+        shown = {t: [c for c in columns if c in table_columns(t)] for t in self.LINKS}
+        shown = {t: names for t, names in shown.items() if names}
+        measures = [c for c in columns if c in table_columns("moviesfact")]
+        facts = self.tables["moviesfact"].groupBy(*[self.LINKS[t][0] for t in shown], *measures).agg(
+            F.count("*").alias("fact_rows")
         )
-    )
+        return self._join(facts, shown).select(*columns, "fact_rows")
 
 
 def star_build(spark: SparkSession, source_dir: str) -> StarBuild:

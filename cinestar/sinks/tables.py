@@ -4,10 +4,10 @@
   empty batch still leaves an empty, readable table.
 * ``append_batch`` writes the ``batch_id`` partition of its batch, so rerunning
   a batch replaces its rows, also by none; readers name the committed batches.
-* ``CommittedState`` keeps small control rows (extraction marks, consumed
-  files, committed batches) as numbered versions; a version counts once its
-  write committed (Spark's ``_SUCCESS`` marker), so a failed run never leaves
-  half-advanced marks behind.
+* ``CommittedVersions`` keeps a small control table as numbered versions; a
+  version counts once its write committed (Spark's ``_SUCCESS`` marker).
+  ``CommittedState`` keeps extraction marks, consumed files and committed
+  batches so, and a failed run never leaves half-advanced marks behind.
 * ``observed_write`` counts rows as a write runs, with no second pass.
 """
 
@@ -29,6 +29,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in ``folder``."""
+    fs, hpath = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()) if fs.exists(hpath) else []
+
+
+def move_files(spark: SparkSession, names: list[str], source: str, target: str) -> None:
+    """Move the named files of ``source`` into ``target``."""
+    fs, hpath = _fs(spark, target)
+    fs.mkdirs(hpath)
+    for name in names:
+        if not fs.rename(_fs(spark, f"{source}/{name}")[1], _fs(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+
 def observed_write(df: DataFrame, write) -> int:
     """Run ``write(observed_df)`` and return the number of rows it wrote."""
     obs = Observation()
@@ -70,47 +91,58 @@ def read_table(spark: SparkSession, path: str, ddl: str, batches: list[str] | No
     )
 
 
-STATE_DDL = "kind string, name string, ts timestamp_ntz"
-
-
-class CommittedState:
+class CommittedVersions:
     """Numbered versions of a small control table under ``path``.
 
-    Rows are (kind, name, ts): ``mark`` rows hold extraction marks,
-    ``file`` rows consumed feed files, ``batch`` rows committed load batches.
+    A version counts once its write committed, so a failed write leaves the
+    version before it in force.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _versions(self) -> list[int]:
-        if not path_exists(self.spark, self.path):
-            return []
-        fs, hpath = _fs(self.spark, self.path)
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        self.ddl = ddl
 
     def version(self) -> int:
         """Number of the latest committed version (0 before the first commit)."""
-        versions = self._versions()
-        return versions[-1] if versions else 0
+        if not path_exists(self.spark, self.path):
+            return 0
+        fs, hpath = _fs(self.spark, self.path)
+        return max(
+            (
+                int(status.getPath().getName()[2:])
+                for status in fs.listStatus(hpath)
+                if status.getPath().getName().startswith("v=")
+                and fs.exists(status.getPath().suffix("/_SUCCESS"))
+            ),
+            default=0,
+        )
 
     def latest(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(STATE_DDL).parquet(f"{self.path}/v={versions[-1]:06d}")
+        """The rows of the latest committed version; None before the first commit."""
+        version = self.version()
+        return self.spark.read.schema(self.ddl).parquet(f"{self.path}/v={version:06d}") if version else None
 
     def commit(self, rows: DataFrame) -> int:
         """Write the next version; it becomes visible when its write commits."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        rows.select("kind", "name", "ts").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/v={nxt:06d}"
-        )
-        return nxt
+        version = self.version() + 1
+        columns = T.StructType.fromDDL(self.ddl).fieldNames()
+        rows.select(*columns).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/v={version:06d}")
+        return version
+
+
+STATE_DDL = "kind string, name string, ts timestamp_ntz"
+
+
+class CommittedState(CommittedVersions):
+    """Control rows of a warehouse as (kind, name, ts): ``mark`` rows hold
+    extraction marks, ``file`` rows consumed feed files, ``batch`` rows
+    committed load batches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, STATE_DDL)
+
+    def names(self, kind: str) -> list[str]:
+        """Names of the latest rows of ``kind``, in order."""
+        rows = self.latest()
+        return [] if rows is None else sorted(r["name"] for r in rows.where(F.col("kind") == kind).collect())

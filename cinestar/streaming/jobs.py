@@ -32,6 +32,8 @@ from cinestar.sinks.tables import append_batch
 from cinestar.sources.landed import load_sources
 from cinestar.streaming.sources import read_table_stream, run_to_end
 
+SALTS = 8
+
 
 def cast_to_staging(spark: SparkSession, cast_path: str, mark, staging_path: str, checkpoint: str) -> None:
     """Append acting credits changed after ``mark`` to the staging table."""
@@ -91,14 +93,18 @@ def fact_append(spark: SparkSession, cast_path: str, build: StarBuild, fact_path
     person_keys = highest_key(build.persondim, "person_bk", "person_pk").select(
         F.col("person_bk").alias("person_id"), F.col("person_pk").alias("person_sk"))
     person_keys.write.mode("overwrite").parquet(f"{keys_path}/person_keys")
-    movie_side = spark.read.parquet(f"{keys_path}/movie_side")
+    # Streams aren't re-planned as they run, so every movie's credits are dealt
+    # over SALTS tasks, and a film with a huge cast can't fill one of them.
+    movie_side = spark.read.parquet(f"{keys_path}/movie_side").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     person_keys = spark.read.parquet(f"{keys_path}/person_keys")
 
     credit_cols = ["movie_id", "person_id", "character_name", "gender_id", "cast_order"]
-    credits = read_table_stream(spark, cast_path, LANDED_SCHEMAS["movie_cast"]).dropDuplicates(credit_cols)
+    credits = read_table_stream(spark, cast_path, LANDED_SCHEMAS["movie_cast"]).dropDuplicates(credit_cols) \
+        .withColumn("salt", F.pmod(F.xxhash64(*credit_cols), F.lit(SALTS)).cast("int"))
     facts = (
         credits.join(person_keys, "person_id")
-        .join(movie_side, "movie_id")
+        .join(movie_side, ["movie_id", "salt"])
         .select(*table_columns("moviesfact"))
     )
     query = (
