@@ -8,6 +8,11 @@ and so are neighbours within one container. The minimum cut, found by maximum
 flow, labels all blocks at the least total cost: short paragraphs stay with
 their article, and long notices with the boxes they stand in.
 
+A name speaks for what its container holds, not for the page: those of html,
+body and boxes around all of a page's prose don't count, an article within a
+box is judged as an article, and long unlinked text outweighs the name of a
+box around it.
+
 A null or empty page has an empty text. Pages are independent of each other,
 so repeated rows give repeated results.
 """
@@ -37,6 +42,8 @@ _CONTAINERS = frozenset(
 _BREAKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre hr address caption figcaption summary legend".split())
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names that tell a subject or the page's layout, not what the container is.
+_LABEL = re.compile(r"(?:category|tag|has|no|with|without)[-_]", re.IGNORECASE)
 
 #: Words in the names of containers that hold an article's text, and of those that don't.
 CONTENT_NAMES = frozenset("article main content post entry story body text prose".split())
@@ -49,6 +56,10 @@ BOILERPLATE_NAMES = frozenset(
 )
 #: Costs of labelling against what a container's name says, and joining costs within and across containers.
 NAMED_CONTENT, NAMED_BOILERPLATE, JOINED, APART = 4.0, 12.0, 1.5, 0.3
+#: The same for text in unnamed containers of a boilerplate box, and for an article in such a box, which may be a teaser.
+WITHIN_BOILERPLATE, BOXED_ARTICLE = 6.0, 1.0
+#: Share of a page's unlinked text from which a container is a wrapper of the page.
+PAGE_WIDE = 0.9
 
 
 @dataclass
@@ -56,8 +67,8 @@ class Block:
     """A stretch of text between block borders."""
 
     container: int
-    named: float
     heading: bool
+    named: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -66,30 +77,72 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _named(tag: str, attributes: str, outer: float) -> float:
-    """Evidence for content (positive) or boilerplate of a container inside another."""
+def _words(tag: str, attributes: str) -> set[str]:
+    """The words that a container is named with."""
     words = {tag}
-    if attributes:
-        for name, value in _ATTRIBUTE.findall(attributes):
-            name = name.lower()
-            if name == "style":
-                hidden = "display:none" in value.replace(" ", "").lower()
-            else:
-                hidden = name == "hidden" or (name == "aria-hidden" and "true" in value)
-                words.update(w.lower() for w in _NAME.findall(value))
-            if hidden:
-                words.add("hidden")
-    if outer < 0 or words & BOILERPLATE_NAMES - ({"header"} if outer > 0 and tag == "header" else set()):
+    for name, value in _ATTRIBUTE.findall(attributes or ""):
+        name = name.lower()
+        if name == "style":
+            hidden = "display:none" in value.replace(" ", "").lower()
+        else:
+            hidden = name == "hidden" or (name == "aria-hidden" and "true" in value)
+            for label in value.strip("\"'").split():
+                if not _LABEL.match(label):
+                    found = _NAME.findall(label)
+                    # An article or main is what its tag says; only a name that begins otherwise can tell more.
+                    words.update(w.lower() for w in (found[:1] if tag in ("article", "main") else found))
+        if hidden:
+            words.add("hidden")
+    return words
+
+
+def _verdict(tag: str, words: set[str], outer: float) -> int:
+    """Whether a container's own names speak for content (1), boilerplate (-1) or neither (0)."""
+    if tag in ("html", "body"):
+        return 0
+    if words & BOILERPLATE_NAMES - ({"header"} if outer > 0 and tag == "header" else set()):
+        return -1
+    return 1 if words & CONTENT_NAMES else 0
+
+
+def _named(tag: str, verdict: int, outer: float) -> float:
+    """Evidence for content (positive) or boilerplate of a container inside another."""
+    if verdict < 0:
         return -NAMED_BOILERPLATE
-    return NAMED_CONTENT if outer > 0 or (tag != "body" and words & CONTENT_NAMES) else 0.0
+    if outer < 0:
+        return {"main": NAMED_CONTENT, "article": BOXED_ARTICLE}.get(tag, -WITHIN_BOILERPLATE)
+    return outer or NAMED_CONTENT * verdict
+
+
+def _name_blocks(blocks: list[Block], containers: list[tuple[int, str, set[str]]]) -> None:
+    """Set what the names of all containers around a block say; ``containers`` holds (outer, tag, words)."""
+    prose = [0] * len(containers)
+    for block in blocks:
+        prose[block.container] += max(0, len(block.text) - block.linked)
+    verdicts, named, content = [0], [0.0], [0] * len(containers)
+    for k, (outer, tag, words) in enumerate(containers[1:], 1):
+        verdicts.append(_verdict(tag, words, named[outer]))
+        named.append(_named(tag, verdicts[k], named[outer]))
+        content[k] = int(verdicts[k] > 0 and named[outer] >= 0)
+    for k in range(len(containers) - 1, 0, -1):
+        prose[containers[k][0]] += prose[k]
+        content[containers[k][0]] += content[k]
+    for k, (outer, tag, words) in enumerate(containers[1:], 1):
+        verdict = _verdict(tag, words, named[outer])
+        if verdict < 0 and prose[k] >= PAGE_WIDE * prose[0] and content[k] == content[0]:
+            verdict = 0
+        named[k] = _named(tag, verdict, named[outer])
+    for block in blocks:
+        block.named = named[block.container]
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
     blocks: list[Block] = []
-    stack = [("", 0, 0.0)]
-    count, linking, at = 0, 0, 0
-    block = Block(0, 0.0, False)
+    stack = [("", 0)]
+    containers: list[tuple[int, str, set[str]]] = [(0, "", set())]
+    linking, at = 0, 0
+    block = Block(0, False)
 
     def close() -> None:
         if block.parts and block.text:
@@ -118,24 +171,25 @@ def page_blocks(html: str) -> list[Block]:
             close()
             if tag in _CONTAINERS:
                 if not token["end"]:
-                    count += 1
-                    stack.append((tag, count, _named(tag, token["attributes"], stack[-1][2])))
-                elif any(tag == name for name, _, _ in stack):
+                    containers.append((stack[-1][1], tag, _words(tag, token["attributes"])))
+                    stack.append((tag, len(containers) - 1))
+                elif any(tag == name for name, _ in stack):
                     while stack.pop()[0] != tag:
                         pass
-            block = Block(stack[-1][1], stack[-1][2], not token["end"] and tag[0] == "h" and tag[1:].isdigit())
+            block = Block(stack[-1][1], not token["end"] and tag[0] == "h" and tag[1:].isdigit())
     if at < len(html):
         add(html[at:])
     close()
+    _name_blocks(blocks, containers)
     return blocks
 
 
 def block_evidence(block: Block) -> float:
     """Cost of calling the block boilerplate, less the cost of calling it content."""
     size = len(block.text)
-    if block.named < 0:
-        return block.named
     linked = min(1.0, block.linked / size)
+    if block.named < 0:
+        return block.named + max(0.0, (size - 60) / 160) - 5.0 * linked
     return block.named + min(2.0, (size - 60) / 80) + (0.5 if block.heading else 0.0) - 5.0 * linked
 
 

@@ -33,6 +33,27 @@ def test_main_text(spark):
     assert [r["text"] for r in extract_main_text(pages).orderBy("page_id").collect()][1:] == ["", ""]
 
 
+def test_names_of_outer_boxes_do_not_empty_a_page():
+    words = "Plain words of a made-up article, long enough to be read as prose by itself. "
+    body = f"<h1>Head</h1><p>{words * 3}</p><p>Short.</p>"
+    text = f"Head\n{(words * 3).strip()}\nShort."
+    extra = '<nav><a href="/x">Menu</a></nav>', "<footer>Imprint</footer>"
+    for page in (
+        f'<body class="single has-sidebar">{extra[0]}<article>{body}</article>{extra[1]}</body>',
+        f'<body class="sidebar">{extra[0]}<div>{body}</div>{extra[1]}</body>',
+        f'<article class="post category-social">{body}</article>{extra[1]}',
+        f'<form id="aspnetForm">{extra[0]}<div>{body}</div>{extra[1]}</form>',
+        f'<form>{extra[0]}<div class="content">{body}</div>{extra[1]}</form>',
+        f'<div class="content">Hello</div><div class="widget"><main>{body}</main></div>',
+        f'<div class="content">Hello</div><div class="widget"><article>{body}</article></div>',
+    ):
+        assert main_text(page).removeprefix("Hello\n") == text
+    long = (words * 20).strip()
+    boxed = f'<article>{body}</article><div class="promo"><div><p>{long}</p><p>{words}</p></div></div>'
+    assert main_text(boxed) == f"{text}\n{long}"
+    assert main_text(f'<article>{body}</article><div class="related"><article class="comment">{words}</article></div>') == text
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(3000, 16)).round(3)
