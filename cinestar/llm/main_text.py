@@ -28,13 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose text is never shown as part of a page's prose.
-_UNSEEN = "script|style|title|noscript|template|textarea|select|option|button|svg|iframe|object|canvas|math"
+#: Elements whose text is never shown as part of a page's prose. Text up to their end tag belongs to them.
+_UNSEEN = frozenset("script style title noscript template textarea select button svg iframe object canvas".split())
+#: Of these, the ones that hold all that follows when their end tag is missing; the others hold nothing then.
+_RAW = frozenset("script style title noscript textarea iframe".split())
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{_UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>[^>"']+|"[^"]*"|'[^']*'|["'])*)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>[^>"']+|"[^"]*"|'[^']*'|["'])*)>|<[!?/][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in _UNSEEN}
+#: A slash that closes a start tag, rather than ending an unquoted value.
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"']|\s[^\s=]+)/$""")
 _CONTAINERS = frozenset(
     "html body div section article main nav header footer aside ul ol dl table tbody thead tfoot tr form fieldset "
     "figure blockquote details dialog menu center".split()
@@ -155,7 +159,8 @@ def page_blocks(html: str) -> list[Block]:
         if linking:
             block.linked += len(text)
 
-    for token in _TOKEN.finditer(html):
+    endless: set[str] = set()
+    while token := _TOKEN.search(html, at):
         if token.start() > at:
             add(html[at : token.start()])
         at = token.end()
@@ -163,7 +168,20 @@ def page_blocks(html: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag == "a":
+        if tag in _UNSEEN:
+            if not token["end"] and tag not in endless and not _SELF_CLOSED.search(token["attributes"]):
+                if end := _ENDS[tag].search(html, at):
+                    at = end.end()
+                elif tag in _RAW:
+                    at = len(html)
+                else:
+                    endless.add(tag)
+        elif tag == "option":
+            # Its end tag may be left out, so it holds the text up to the next tag.
+            if not token["end"]:
+                following = html.find("<", at)
+                at = following if following >= 0 else len(html)
+        elif tag == "a":
             linking = 0 if token["end"] else 1
         elif tag == "br":
             block.parts.append(" ")

@@ -54,6 +54,25 @@ def test_names_of_outer_boxes_do_not_empty_a_page():
     assert main_text(f'<article>{body}</article><div class="related"><article class="comment">{words}</article></div>') == text
 
 
+def test_only_unseen_elements_are_dropped():
+    for markup, shown in (
+        ("<title-bar>Bar</title-bar>", "Bar"),
+        ("<button-group>Group</button-group>", "Group"),
+        ('<svg class="icon"/>', ""),
+        ("<svg viewBox='0 0 1 1' />", ""),
+        ("<svg><text>drawn</text></svg>", ""),
+        ("<svg>", ""),
+        ('<iframe src=/a/>framed</iframe >', ""),
+        ("<datalist><option>One<option value='2'>Two</datalist>", ""),
+        ("<select><option>One<option>Two</select>", ""),
+        ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math>", "x=2"),
+        ("<SCRIPT>if (a<b) '</p>'</SCRIPT\n>", ""),
+    ):
+        page = f"<article><p>Before {markup} after.</p><p>The rest.</p></article>"
+        assert main_text(page) == " ".join(f"Before {shown} after.".split()) + "\nThe rest.", markup
+    assert main_text("<article><p>Text.</p><script>cut('off") == "Text."
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(3000, 16)).round(3)
