@@ -10,15 +10,17 @@ probability makes documents of any length comparable, and a logistic curve
 turns it into the document's score.
 
 The lexicon and the curve are fitted on at most SAMPLE_ROWS labelled documents,
-those with the smallest hashes; near copies among them count once. Scores look
-at the text only. A null or empty text has no passage and gets the lowest
+those with the smallest hashes; near copies among them with the same label
+count once. Near copies agree in all of PRINTS_OF_BAND min-hashes of their
+three-word shingles, in one of BANDS bands at least: nearly all pairs do that
+share nine tenths of their shingles, and hardly any that share a third. Scores
+look at the text only. A null or empty text has no passage and gets the lowest
 score. Rows without a label, with a null one or with several take the largest.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinestar.llm.hashing import byte_chunks, mix
+from cinestar.llm.jaccard_join import ShingleSets
 from cinestar.llm.store import read_documents, stored
 
 #: Most labelled documents that the lexicon and the curve are fitted on.
@@ -47,6 +51,7 @@ LEAST_ODDS = 1.0
 BEGINNINGS = (4, 5, 6)
 #: Tail probability below which a passage is reported.
 SIGNIFICANT = 0.01
+BANDS, PRINTS_OF_BAND = 5, 6
 _WORD = re.compile(r"[^\W\d_]+")
 _KNOWN_WORDS = 500_000
 
@@ -123,8 +128,22 @@ def _passages(text: str, scores: WordScores) -> tuple[int, list[tuple[int, int,
     return len(words), maximal_segments(hits)
 
 
+def _bands(texts: pa.Array) -> np.ndarray:
+    """A fingerprint of each text's min-hashes in every band, one row a text."""
+    found = []
+    for _, data, bounds in byte_chunks(texts):
+        sets = ShingleSets(data, bounds, 3)
+        bands = np.zeros((len(sets.sizes), BANDS), np.uint64)
+        some = np.flatnonzero(sets.sizes)
+        for k in range(BANDS * PRINTS_OF_BAND if len(some) else 0):
+            least = np.minimum.reduceat(mix(sets.shingles + mix(np.array([k + 1], np.uint64))), sets.starts[some])
+            bands[some, k // PRINTS_OF_BAND] = mix(bands[some, k // PRINTS_OF_BAND] + least)
+        found.append(bands)
+    return np.concatenate(found) if found else np.zeros((0, BANDS), np.uint64)
+
+
 def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """(text, toxic) of the labelled documents to learn from, without near copies."""
+    """(text, toxic) of the labelled documents to learn from, without near copies of the same label."""
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy("doc_id")
@@ -135,20 +154,21 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            smallest = []
-            for text in batch.column("text").to_pylist():
-                words = {w for w in _WORD.findall((text or "").lower()) if len(w) > 6} or {text or ""}
-                smallest.append(min(zlib.crc32(w.encode()) for w in words))
-            yield batch.append_column("fingerprint", pa.array(smallest, pa.int64()))
+            bands = _bands(batch.column("text")).view(np.int64)
+            yield batch.append_column("bands", pa.array(list(bands), pa.list_(pa.int64())))
 
     # Only the ids of the bounded sample are sent to every task.
     sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    return (
-        sample.mapInArrow(fingerprint, f"text string, toxic {dict(labels.dtypes)['toxic']}, fingerprint long")
-        .groupBy("fingerprint")
-        .agg(F.max_by(F.struct("text", "toxic"), F.xxhash64("text")).alias("row"))
-        .select("row.*")
+    sample = stored(
+        sample.mapInArrow(fingerprint, f"text string, toxic {dict(labels.dtypes)['toxic']}, bands array<long>").select(
+            "*", F.xxhash64("text").alias("print"), F.monotonically_increasing_id().alias("row")
+        ),
+        "labelled-texts",
     )
+    kept = sample.select("toxic", F.struct("print", "row", "bands").alias("one"))
+    for band in range(BANDS):
+        kept = kept.groupBy("toxic", F.col("one.bands")[band].alias("band")).agg(F.max("one").alias("one")).drop("band")
+    return sample.join(F.broadcast(kept.select("one.row")), "row").select("text", "toxic")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
