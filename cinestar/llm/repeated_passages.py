@@ -37,7 +37,7 @@ from cinestar.llm.store import read_documents, stored
 WINDOW = 100
 SEED = 32
 _CHUNK = 8 << 20
-_ROWS = "bucket long, keys binary, contents binary, doc_ids binary, places binary, counts binary"
+_ROWS = "bucket long, chunk long, keys binary, contents binary, doc_ids binary, starts binary, counts binary"
 _FOUND = "chunk long, whole boolean, starts binary, counts binary"
 
 
@@ -114,24 +114,23 @@ def _dealt(chunk: Chunk, buckets: int, keys, contents, text, starts, counts) ->
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     used = [k for k in range(buckets) if cuts[k + 1] > cuts[k]]
-    places = (chunk.number << 32) + starts
-    columns = [keys, contents, chunk.doc_ids[text], places, counts.astype(np.uint8)]
+    columns = [keys, contents, chunk.doc_ids[text], starts, counts.astype(np.uint8)]
     blobs = [[c[order[cuts[k] : cuts[k + 1]]].tobytes() for k in used] for c in columns]
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int64()), *(pa.array(b, pa.binary()) for b in blobs)],
-        ["bucket", "keys", "contents", "doc_ids", "places", "counts"],
+        [pa.array(used, pa.int64()), pa.array([chunk.number] * len(used), pa.int64()), *(pa.array(b, pa.binary()) for b in blobs)],
+        ["bucket", "chunk", "keys", "contents", "doc_ids", "starts", "counts"],
     )
 
 
-def _found(places: np.ndarray, counts: np.ndarray, whole: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """What a bucket has found, sorted by the chunk it concerns."""
+def _found(numbers: np.ndarray, places: np.ndarray, counts: np.ndarray, whole: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What a bucket has found, sorted by the chunk it concerns; a place's upper half is the chunk's place in ``numbers``."""
     for kind in (True, False):
         at, number = np.sort(places[whole == kind]), counts[whole == kind][np.argsort(places[whole == kind])]
         chunks, cuts = np.unique(at >> 32, return_index=True)
         parts = list(zip(cuts, [*cuts[1:], len(at)]))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(chunks, pa.int64()),
+                pa.array(numbers[chunks], pa.int64()),
                 pa.array([kind] * len(chunks), pa.bool_()),
                 pa.array([(at[a:b] & 0xFFFFFFFF).tobytes() for a, b in parts], pa.binary()),
                 pa.array([number[a:b].tobytes() for a, b in parts], pa.binary()),
@@ -142,12 +141,19 @@ def _found(places: np.ndarray, counts: np.ndarray, whole: np.ndarray) -> Iterato
 
 def _order(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Order the phrases or windows of a bucket and tell which are repeated, and which may be in part."""
-    kinds = {"keys": np.uint64, "contents": np.uint64, "doc_ids": np.int64, "places": np.int64, "counts": np.uint8}
+    kinds = {"keys": np.uint64, "contents": np.uint64, "doc_ids": np.int64, "starts": np.int64, "counts": np.uint8}
     held: dict[str, list[bytes]] = {name: [] for name in kinds}
+    chunks: list[int] = []
     for batch in batches:
+        chunks += batch.column("chunk").to_pylist()
         for name in kinds:
             held[name] += batch.column(name).to_pylist()
-    keys, contents, doc_ids, places, counts = (np.frombuffer(b"".join(held[n]), k) for n, k in kinds.items())
+    # Chunk numbers have gaps and may take all bits, so places count only the chunks met here.
+    numbers, chunk = np.unique(np.array(chunks, np.int64), return_inverse=True)
+    places = np.repeat(chunk << 32, [len(c) for c in held["counts"]])
+    keys, contents, doc_ids, starts, counts = (np.frombuffer(b"".join(held[n]), k) for n, k in kinds.items())
+    places += starts
+    del starts
     order = np.lexsort((places, doc_ids, contents, keys))
     keys, contents, places, counts = keys[order], contents[order], places[order], counts[order]
     new_key, new = np.ones(len(keys), bool), np.ones(len(keys), bool)
@@ -156,7 +162,7 @@ def _order(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     group = np.cumsum(new_key) - 1
     unsure = new & (np.bincount(group, weights=new)[group] > 1) if len(keys) else new
     told = ~new | unsure
-    yield from _found(places[told], counts[told], ~new[told])
+    yield from _found(numbers, places[told], counts[told], ~new[told])
 
 
 def _spans(table: pa.Table, whole: bool) -> tuple[np.ndarray, np.ndarray]:
