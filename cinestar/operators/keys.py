@@ -7,9 +7,8 @@ into one task, so the numbering is done in three distributed steps:
 1. range-partition the rows on the order columns, sort within partitions and
    materialize with a reliable ``checkpoint()`` (range bounds are sampled, so
    the partitioning must be fixed before it is counted; the checkpoint also
-   cuts lineage so a lost executor does not redo the sort). The input is
-   persisted while this runs, so the sampling pass and the checkpoint pass do
-   not compute it twice;
+   cuts lineage so a lost executor does not redo the sort). Sampling reads the
+   input once more, so it should be a stored table;
 2. count rows per partition: one small row per partition reaches the driver;
 3. number each row as ``start + offset(partition) + position in partition``,
    the position coming from ``monotonically_increasing_id`` of the sorted
@@ -20,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +40,7 @@ def assign_dense_keys(
     spark = df.sparkSession
     ensure_checkpointing(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = source.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    source.unpersist()
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

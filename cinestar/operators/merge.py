@@ -18,6 +18,7 @@ once, however often it is merged again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,13 +79,15 @@ class KeyedSnapshot:
 
         With a ``batch_id``, a batch that was merged before changes nothing.
         """
+        after = self.manifest.version()
         buckets, held, merged_batches = self._stored()
         if batch_id is not None and batch_id in merged_batches:
             return
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
         rows = batch.select(*self.schema.fieldNames())
         touched = [r[0] for r in rows.select(bucket.alias(BUCKET)).distinct().collect()]
-        number = self.manifest.version() + 1
+        # Another writer may be at work, so the number isn't the next in line.
+        number = uuid.uuid4().int >> 97
         if touched:
             stored = self._read({b: m for b, m in held.items() if b in set(touched)})
             (
@@ -100,7 +103,7 @@ class KeyedSnapshot:
         batches = merged_batches | ({batch_id} if batch_id is not None else set())
         entries = [(buckets, b, m, None) for b, m in now_held.items()]
         entries += [(buckets, None, None, name) for name in batches]
-        self.manifest.commit(self.spark.createDataFrame(entries, MANIFEST_DDL))
+        self.manifest.commit(self.spark.createDataFrame(entries, MANIFEST_DDL), after)
         self._drop_superseded(set(held.values()) | set(now_held.values()))
 
     def _merge_path(self, number: int) -> str:

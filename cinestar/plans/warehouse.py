@@ -25,7 +25,7 @@ execution split a film with a huge cast.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from cinestar.operators.keys import assign_dense_keys
 from cinestar.operators.lookups import first_miss, highest_key, pick_one
 from cinestar.operators.versions import latest_per_key
 from cinestar.schemas import TEXT_LIMITS, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
-from cinestar.session import new_work_dir
+from cinestar.session import stored_once
 from cinestar.sources.calendar import accepted_calendar
 from cinestar.sources.feeds import conform_lookups, lookup
 from cinestar.sources.landed import SourceTables, load_sources
@@ -182,7 +182,7 @@ class StarBuild:
 
     @cached_property
     def _movie_split(self) -> tuple[DataFrame, DataFrame]:
-        return split_over_length(self.movie_candidates, TEXT_LIMITS["moviedim"])
+        return split_over_length(stored_once(self.movie_candidates, "movie_candidates"), TEXT_LIMITS["moviedim"])
 
     @cached_property
     def moviedim(self) -> DataFrame:
@@ -227,7 +227,7 @@ class StarBuild:
 
     @cached_property
     def _person_split(self) -> tuple[DataFrame, DataFrame]:
-        return split_over_length(self.person_candidates, TEXT_LIMITS["persondim"])
+        return split_over_length(stored_once(self.person_candidates, "person_candidates"), TEXT_LIMITS["persondim"])
 
     @cached_property
     def persondim(self) -> DataFrame:
@@ -279,7 +279,7 @@ class StarBuild:
 
     @cached_property
     def _production_split(self) -> tuple[DataFrame, DataFrame]:
-        return split_over_length(self.production_candidates, TEXT_LIMITS["productiondim"])
+        return split_over_length(stored_once(self.production_candidates, "production_candidates"), TEXT_LIMITS["productiondim"])
 
     @cached_property
     def productiondim(self) -> DataFrame:
@@ -294,17 +294,15 @@ class StarBuild:
 
     # -- rejects
 
-    def dimension_rejects(self) -> DataFrame:
-        """Over-length candidate rows per (table_name, bk, reason) with a row count."""
+    def dimension_rejects(self, *tables: str) -> DataFrame:
+        """Over-length candidate rows per (table_name, bk, reason) with a row count,
+        of all dimensions or the named ones."""
+        splits = {"moviedim": "movie", "persondim": "person", "productiondim": "production"}
         parts = []
-        for table, split, bk in (
-            ("moviedim", self._movie_split, "movie_bk"),
-            ("persondim", self._person_split, "person_bk"),
-            ("productiondim", self._production_split, "production_bk"),
-        ):
-            parts.append(split[1].select(F.lit(table).alias("table_name"), F.col(bk).alias("bk"), "reason"))
-        out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        return out.groupBy("table_name", "bk", "reason").agg(F.count("*").alias("rows"))
+        for table in tables or splits:
+            rejected = getattr(self, f"_{splits[table]}_split")[1]
+            parts.append(rejected.select(F.lit(table).alias("table_name"), F.col(f"{splits[table]}_bk").alias("bk"), "reason"))
+        return reduce(DataFrame.unionByName, parts).groupBy("table_name", "bk", "reason").agg(F.count("*").alias("rows"))
 
     # -- fact
 
@@ -354,13 +352,10 @@ class StarBuild:
             .join(company_keys.withColumnRenamed("production_bk", "company_id"), "company_id", "left")
             .select("movie_id", "company_id", F.col("production_pk").alias("production_sk"))
         )
-        # Stored and read back, so that both sides of the join with the cast are
-        # fresh shuffles: only then does adaptive execution split a film with a
-        # huge cast over several tasks.
-        spark = self.sources.spark
-        movie_side = new_work_dir(spark, "movie_companies")
-        movies.join(companies, "movie_id").write.parquet(movie_side)
-        combos = cast.join(spark.read.parquet(movie_side), "movie_id")
+        # Stored, so that both sides of the join with the cast are fresh shuffles:
+        # only then does adaptive execution split a film with a huge cast over
+        # several tasks.
+        combos = cast.join(stored_once(movies.join(companies, "movie_id"), "movie_companies"), "movie_id")
         reason = first_miss(
             [
                 ("movie", F.col("movie_sk").isNull()),

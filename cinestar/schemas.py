@@ -101,6 +101,18 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
 }
 WAREHOUSE_TABLES: tuple[str, ...] = tuple(WAREHOUSE_SCHEMAS)
 
+# What each warehouse table is built from: landed tables, reference lists, the
+# calendar, and for the fact the dimensions its keys point to.
+SOURCES_OF: dict[str, tuple[str, ...]] = {
+    "datedim": ("calendar_sheet",),
+    "moviedim": ("movie", "movie_genres", "genre", "movie_languages", "language"),
+    "persondim": ("person", "movie_cast", "gender", "movie_crew", "department"),
+    "productiondim": ("production_company", "movie_company", "movie", "production_country", "country",
+                      "movie_languages", "language_role"),
+    "moviesfact": ("movie", "movie_cast", "person", "movie_company", "production_company",
+                   "datedim", "moviedim", "persondim", "productiondim"),
+}
+
 # varchar(n) limits of the warehouse text columns, in each table's column order.
 TEXT_LIMITS: dict[str, tuple[tuple[str, int], ...]] = {
     "moviedim": (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def ensure_checkpointing(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to a fresh folder of this run and read back.
+
+    For results used several times: a lost executor costs only the tasks it was
+    running, and joins with the result can be split by adaptive execution.
+    """
+    folder = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

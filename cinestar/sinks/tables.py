@@ -3,17 +3,24 @@
 * ``replace_table`` overwrites a staging table with the current batch; an
   empty batch still leaves an empty, readable table.
 * ``append_batch`` writes the ``batch_id`` partition of its batch, so rerunning
-  a batch replaces its rows, also by none; readers name the committed batches.
-* ``CommittedVersions`` keeps a small control table as numbered versions; a
-  version counts once its write committed (Spark's ``_SUCCESS`` marker).
-  ``CommittedState`` keeps extraction marks, consumed files and committed
-  batches so, and a failed run never leaves half-advanced marks behind.
+  a batch replaces its rows, also by none. It suits batches that nobody reads
+  before they are complete, such as those of a stream.
+* ``CommittedVersions`` keeps a small control table as numbered versions. Of two
+  writers that start from one version, the later one fails.
+* ``StoredTables`` holds tables whose committed version names every folder with
+  their rows. A ``Load`` writes new folders only and makes them visible together,
+  so readers see all of a load or nothing of it, and a rerun that stops half-way
+  leaves the rows it was to replace.
 * ``observed_write`` counts rows as a write runs, with no second pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,16 +57,17 @@ def move_files(spark: SparkSession, names: list[str], source: str, target: str)
             raise OSError(f"could not move {source}/{name} to {target}")
 
 
-def observed_write(df: DataFrame, write) -> int:
-    """Run ``write(observed_df)`` and return the number of rows it wrote."""
+def observed_write(df: DataFrame, write, **metrics: Column) -> dict:
+    """Run ``write(observed_df)``; returns the ``rows`` it wrote and the asked
+    aggregates over them, taken as the write runs."""
     obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get.get("rows", 0) or 0)
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in metrics.items()]))
+    return dict.fromkeys(metrics) | {"rows": 0} | {k: v for k, v in obs.get.items() if v is not None}
 
 
 def replace_table(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with ``df``; returns the rows written."""
-    return observed_write(df, lambda d: d.write.mode("overwrite").parquet(path))
+    return observed_write(df, lambda d: d.write.mode("overwrite").parquet(path))["rows"]
 
 
 def append_batch(df: DataFrame, path: str, batch_id: str) -> int:
@@ -91,11 +99,16 @@ def read_table(spark: SparkSession, path: str, ddl: str, batches: list[str] | No
     )
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed first; start again from what it left."""
+
+
 class CommittedVersions:
     """Numbered versions of a small control table under ``path``.
 
-    A version counts once its write committed, so a failed write leaves the
-    version before it in force.
+    A version is written aside and then renamed to its number, so a failed write
+    leaves the version before it in force, and a number is taken once. The file
+    system must rename folders in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str):
@@ -108,41 +121,150 @@ class CommittedVersions:
         if not path_exists(self.spark, self.path):
             return 0
         fs, hpath = _fs(self.spark, self.path)
-        return max(
-            (
-                int(status.getPath().getName()[2:])
-                for status in fs.listStatus(hpath)
-                if status.getPath().getName().startswith("v=")
-                and fs.exists(status.getPath().suffix("/_SUCCESS"))
-            ),
-            default=0,
-        )
+        names = (status.getPath().getName() for status in fs.listStatus(hpath))
+        return max((int(name[2:]) for name in names if name.startswith("v=")), default=0)
 
     def latest(self) -> DataFrame | None:
         """The rows of the latest committed version; None before the first commit."""
-        version = self.version()
+        return self.at(self.version())
+
+    def at(self, version: int) -> DataFrame | None:
+        """The rows of one committed version; None for version 0."""
         return self.spark.read.schema(self.ddl).parquet(f"{self.path}/v={version:06d}") if version else None
 
-    def commit(self, rows: DataFrame) -> int:
-        """Write the next version; it becomes visible when its write commits."""
-        version = self.version() + 1
+    def commit(self, rows: DataFrame, after: int | None = None) -> int:
+        """Write the version that follows ``after``, the latest one by default.
+
+        Raises CommitConflict if that version exists.
+        """
+        version = (self.version() if after is None else after) + 1
         columns = T.StructType.fromDDL(self.ddl).fieldNames()
-        rows.select(*columns).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/v={version:06d}")
+        aside = f"_pending-{uuid.uuid4().hex}"
+        rows.select(*columns).coalesce(1).write.parquet(f"{self.path}/{aside}")
+        fs, source = _fs(self.spark, f"{self.path}/{aside}")
+        target = f"{self.path}/v={version:06d}"
+        taken = path_exists(self.spark, target) or not fs.rename(source, _fs(self.spark, target)[1])
+        # A folder renamed to one that exists ends up inside it.
+        inside = f"{target}/{aside}"
+        if taken or path_exists(self.spark, inside):
+            remove_folder(self.spark, f"{self.path}/{aside}")
+            remove_folder(self.spark, inside)
+            raise CommitConflict(f"version {version} of {self.path} was committed by another writer")
         return version
 
 
-STATE_DDL = "kind string, name string, ts timestamp_ntz"
+@dataclass(frozen=True)
+class Part:
+    """A folder with the rows of one batch of a table."""
+
+    table: str
+    batch: str
+    folder: str
+    rows: int
 
 
-class CommittedState(CommittedVersions):
-    """Control rows of a warehouse as (kind, name, ts): ``mark`` rows hold
-    extraction marks, ``file`` rows consumed feed files, ``batch`` rows
-    committed load batches."""
+STATE_DDL = "kind string, name string, ts timestamp_ntz, batch string, folder string, rows bigint"
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STATE_DDL)
 
-    def names(self, kind: str) -> list[str]:
-        """Names of the latest rows of ``kind``, in order."""
-        rows = self.latest()
-        return [] if rows is None else sorted(r["name"] for r in rows.where(F.col("kind") == kind).collect())
+class StoredTables:
+    """Tables under ``root``, with the declared ``schemas``.
+
+    The committed state holds a ``part`` row for every folder in force; other
+    kinds of rows are the caller's, such as marks.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+        self.state = CommittedVersions(spark, f"{self.root}/state", STATE_DDL)
+
+    def rows(self, kind: str) -> DataFrame | None:
+        """The committed control rows of one kind; None before the first commit."""
+        latest = self.state.latest()
+        return None if latest is None else latest.where(F.col("kind") == kind)
+
+    def load(self) -> Load:
+        """A change that starts from the latest committed version."""
+        return Load(self)
+
+    def read(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
+        """The committed rows of ``table``."""
+        return self.load().read(table, batches)
+
+
+class Load:
+    """One writer's change to stored tables, invisible until it is committed."""
+
+    def __init__(self, tables: StoredTables):
+        self.tables = tables
+        self.after = tables.state.version()
+        state = tables.state.at(self.after)
+        held = [] if state is None else state.where("kind = 'part'").collect()
+        #: Parts in force, this change included, by table and batch.
+        self.parts = {(r["name"], r["batch"]): Part(r["name"], r["batch"], r["folder"], r["rows"]) for r in held}
+
+    def batches(self, *names: str) -> list[str]:
+        """Batches that any of the named tables has."""
+        return sorted({batch for table, batch in self.parts if table in names})
+
+    def row_count(self, table: str) -> int:
+        """Rows of ``table``, as counted when they were written."""
+        return sum(p.rows for p in self.parts.values() if p.table == table)
+
+    def read(self, table: str, batches: Sequence[str] | None = None, ddl: str | None = None) -> DataFrame:
+        """Rows of ``table`` with this change, of all or the named batches; ``ddl``
+        asks for other stored columns than the declared ones."""
+        folders = [p.folder for p in self.parts.values() if p.table == table and p.rows and (batches is None or p.batch in batches)]
+        schema = T.StructType.fromDDL(ddl or self.tables.schemas[table])
+        spark = self.tables.spark
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self._base).parquet(*folders).select(*schema.fieldNames())
+
+    @property
+    def _base(self) -> str:
+        return f"{self.tables.root}/tables"
+
+    def _new_folder(self, name: str, batch: str) -> str:
+        # Named like a partition, so that folders which hold partitions can be read together.
+        return f"{self._base}/load={name}-{batch}-{uuid.uuid4().hex[:12]}"
+
+    def write(self, table: str, rows: DataFrame, batch: str, by: Sequence[str] = (), **metrics: Column) -> dict:
+        """Make ``rows`` the content of a batch of ``table``, in folders ``by``
+        some columns; returns what ``observed_write`` does."""
+        folder = self._new_folder(table, batch)
+        found = observed_write(rows, lambda df: df.write.partitionBy(*by).parquet(folder), **metrics)
+        self.parts[table, batch] = Part(table, batch, folder, found["rows"])
+        return found
+
+    def write_split(self, rows: DataFrame, met: Column, tables: tuple[str, str], batch: str) -> tuple[int, int]:
+        """Write rows once, those that meet a condition as a batch of the first
+        table and the others as one of the second; returns the rows of each."""
+        folder = self._new_folder("-".join(tables), batch)
+        found = observed_write(
+            rows.withColumn("met", F.coalesce(met, F.lit(False))),
+            lambda df: df.write.partitionBy("met").parquet(folder),
+            met=F.count_if("met"),
+        )
+        met_rows = found["met"] or 0
+        counts = (met_rows, found["rows"] - met_rows)
+        for table, value, count in zip(tables, ("true", "false"), counts):
+            self.parts[table, batch] = Part(table, batch, f"{folder}/met={value}", count)
+        return counts
+
+    def drop(self, table: str) -> None:
+        """Take all rows of ``table`` out of force; the next write starts it anew."""
+        self.parts = {key: part for key, part in self.parts.items() if part.table != table}
+
+    def commit(self, control: DataFrame | None = None) -> None:
+        """Put this change in force together with the caller's control rows,
+        by default those in force. Raises CommitConflict if another writer was first."""
+        spark = self.tables.spark
+        parts = spark.createDataFrame(
+            [("part", p.table, None, p.batch, p.folder, p.rows) for p in self.parts.values()], STATE_DDL
+        )
+        if control is None:
+            state = self.tables.state.at(self.after)
+            control = parts.limit(0) if state is None else state.where("kind <> 'part'")
+        self.after = self.tables.state.commit(parts.unionByName(control, allowMissingColumns=True), self.after)

@@ -31,6 +31,10 @@ class SourceTables:
             raise KeyError(f"table {name} has no source folder")
         return f"{self.source_dir}/{name}.parquet"
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the table is read from its files."""
+        return name not in self._overrides and self.source_dir is not None
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
@@ -41,6 +45,10 @@ class SourceTables:
         merged.update(tables)
         return SourceTables(self.spark, self.source_dir, merged)
 
+    def pinned(self) -> "SourceTables":
+        """The same tables, with the files that exist now: rows that land later aren't seen."""
+        return self.with_tables(**{t: self[t] for t in (*LANDED_SCHEMAS, "ref_feed", "calendar_sheet") if self.is_stored(t)})
+
     @staticmethod
     def schema_ddl(name: str) -> str:
         return LANDED_SCHEMAS.get(name) or OTHER_SCHEMAS[name]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from cinestar.plans.loads import Warehouse, run_daily
 from cinestar.schemas import WAREHOUSE_SCHEMAS
 from cinestar.session import new_work_dir
-from cinestar.sinks.tables import read_table
 from cinestar.sources.landed import load_sources
 
 
@@ -20,8 +19,5 @@ def test_second_run_stages_and_appends_nothing(spark, data_dir):
     assert all(rows == 0 for _, rows, _ in second.audit)
     assert all(rows == 0 for _, rows in second_counts)
     assert sorted(tuple(r) for r in wh.marks().collect()) == marks_after_first
-    stored = {
-        t: read_table(spark, wh.table_path(t), WAREHOUSE_SCHEMAS[t], wh.committed_batches()).count()
-        for t in WAREHOUSE_SCHEMAS
-    }
+    stored = {t: wh.read(t).count() for t in WAREHOUSE_SCHEMAS}
     assert stored == dict(first_counts)

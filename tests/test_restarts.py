@@ -28,7 +28,7 @@ def test_snapshot_survives_a_merge_that_fails_before_its_commit(spark, monkeypat
     snapshot = KeyedSnapshot(spark, path, ["id"], ROW, buckets=4)
     snapshot.merge(versions(spark, 1, range(20)))
 
-    def fail(rows):
+    def fail(rows, after):
         raise OSError("stopped before the commit")
 
     monkeypatch.setattr(snapshot.manifest, "commit", fail)
@@ -68,9 +68,9 @@ def test_restarted_nightly_run_repeats_its_batch(spark, data_dir):
     again = loads.Warehouse(spark, root, grown).stage()
     assert (again.batch_id, again.audit) == (first.batch_id, first.audit)
     warehouse = loads.Warehouse(spark, root, grown)
-    warehouse.commit(again, (again.batch_id,))
+    warehouse.commit(again)
     assert {name: rows for name, rows, _ in warehouse.stage().audit if rows} == {"movie": 1}
-    archived = spark.read.parquet(f"{root}/archive/ref_feed/batch_id={first.batch_id}")
+    archived = warehouse.tables.read("feed_lines", [first.batch_id])
     assert archived.count() == source["ref_feed"].count()
 
 

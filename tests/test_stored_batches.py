@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinestar.plans.loads import Warehouse, run_full_load
-from cinestar.schemas import WAREHOUSE_SCHEMAS
 from cinestar.session import new_work_dir
 from cinestar.sinks.tables import append_batch, read_table
 from cinestar.sources.landed import load_sources
@@ -30,13 +29,11 @@ def test_nightly_run_continues_a_full_load(spark, data_dir):
     warehouse = Warehouse(spark, root, load_sources(spark, source))
     assert warehouse.committed_batches() == ["full"]
     staged = warehouse.stage()
-    warehouse.refresh(staged.batch_id)
-    warehouse.commit(staged, (staged.batch_id,))
-    batches = warehouse.committed_batches()
-    assert len(batches) == 2
+    warehouse.refresh(staged)
+    warehouse.commit(staged)
+    assert len(warehouse.committed_batches()) == 2
     for table, key in (("datedim", "date_pk"), ("moviedim", "movie_pk")):
-        stored = read_table(spark, warehouse.table_path(table), WAREHOUSE_SCHEMAS[table], batches)
-        assert stored.groupBy(key).count().where(F.col("count") > 1).count() == 0
+        assert warehouse.read(table).groupBy(key).count().where(F.col("count") > 1).count() == 0
 
 
 def test_quoted_null_is_text(spark):
