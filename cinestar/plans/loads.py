@@ -478,7 +478,7 @@ def build_date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("datedim")
 
 
-def _loaded(spark: SparkSession, source_dir: str) -> Warehouse:
+def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A new warehouse after a full load."""
     root = new_work_dir(spark, "warehouse")
     src = load_sources(spark, source_dir)
@@ -487,7 +487,7 @@ def _loaded(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def build_movies_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _loaded(spark, source_dir).read("moviesfact")
+    return loaded_warehouse(spark, source_dir).read("moviesfact")
 
 
 def append_batch_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -525,7 +525,7 @@ def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unresolved_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact combinations that fail key resolution, with the first missing dimension."""
-    return _loaded(spark, source_dir).read("unresolved_facts")
+    return loaded_warehouse(spark, source_dir).read("unresolved_facts")
 
 
 def dimension_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

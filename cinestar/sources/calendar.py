@@ -8,20 +8,41 @@ parse is rejected with the name of the first failing cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.functions.coerce import is_integer_text, is_iso_date_text, parse_int_text
+from cinestar.sinks.tables import file_names
 
 CELLS = ("date_cell", "key_cell", "year_cell", "quarter_cell", "month_cell", "month_name_cell")
 # Cells that must parse when present, in the order a rejection names them.
 _INTEGER_CELLS = ("key_cell", "year_cell", "quarter_cell", "month_cell")
 
 
-def _blank_to_null(df: DataFrame) -> DataFrame:
+def read_sheet_files(spark: SparkSession, folder: str, columns: tuple[str, ...] = CELLS) -> DataFrame:
+    """The rows of a workbook that was saved as one CSV file per sheet.
+
+    Cells are bound to ``columns`` by position. Only the first file, by name, has a
+    header line, whatever it says. Cells that a short row lacks and empty cells
+    are NULL, rows without any filled cell are skipped, and other text is kept
+    exactly. A sheet is read by one task, as a cell can hold line breaks.
+    """
+    schema = ", ".join(f"{c} string" for c in columns)
+    # A leading _ or . marks files that aren't data.
+    sheets = [f"{folder}/{name}" for name in file_names(spark, folder) if name[0] not in "_."]
+    if not sheets:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).options(multiLine=True, escape='"', mode="PERMISSIVE")
+    rows = reader.csv(sheets[0], header=True)
+    if sheets[1:]:
+        rows = rows.unionByName(reader.csv(sheets[1:], header=False))
+    return _blank_to_null(rows, columns).where(F.coalesce(*columns).isNotNull())
+
+
+def _blank_to_null(df: DataFrame, cells: tuple[str, ...] = CELLS) -> DataFrame:
     return df.select(
-        *[c for c in df.columns if c not in CELLS],
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in CELLS],
+        *[c for c in df.columns if c not in cells],
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in cells],
     )
 
 

@@ -22,6 +22,10 @@ def write_documents(df: DataFrame, path: str) -> None:
 def _coerce(c: Column, target: T.DataType) -> Column:
     if isinstance(target, T.StringType):
         return c
+    if isinstance(target, T.ArrayType):
+        # Documents inside the list come out as JSON text.
+        texts = F.from_json(c, "array<string>")
+        return texts if isinstance(target.elementType, T.StringType) else F.transform(texts, lambda x: _coerce(x, target.elementType))
     return c.try_cast(target)
 
 
@@ -35,12 +39,15 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType) -> Dat
 def extract_paths(docs: DataFrame, doc_col: str, paths: dict[str, tuple[str, T.DataType | None]]) -> DataFrame:
     """Pick values from JSON documents by dotted path.
 
-    ``paths`` maps an output name to (dotted path, type); type None keeps the
-    value as JSON text, which is how nested documents and lists come out. A
-    missing step gives NULL.
+    ``paths`` maps an output name to (dotted path, type); the path ``*`` is the
+    whole document. Type None keeps the value as JSON text, which is how nested
+    documents and lists come out; an array type gives the list's entries, with
+    documents among them as JSON text. A missing step gives NULL, and so does a
+    step into a list or a plain value.
     """
     cols = []
     for name, (path, dtype) in paths.items():
-        value = F.get_json_object(F.col(doc_col), "$." + path)
+        steps = "" if path == "*" else "".join(f"['{step}']" for step in path.split("."))
+        value = F.get_json_object(F.col(doc_col), "$" + steps)
         cols.append((value if dtype is None else _coerce(value, dtype)).alias(name))
     return docs.select(*cols)
