@@ -114,14 +114,19 @@ def repeated_positions(digests: DataFrame, count: int) -> tuple[int, np.ndarray]
     return bits, packed
 
 
+def _all_marked(digests: pa.Array, bits: int, packed: np.ndarray) -> pa.Array:
+    """Whether all positions of each digest are marked in the packed filter."""
+    at = _positions(digests, bits)
+    return pa.array(((packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0))
+
+
 def _maybe_repeated(spark: SparkSession, bits: int, packed: np.ndarray):
     """Second pass: a column function telling whether a digest may occur more than once."""
     shared = spark.sparkContext.broadcast(packed)
 
     @F.arrow_udf("boolean")
     def maybe_repeated(digests: pa.Array) -> pa.Array:
-        at = _positions(digests, bits)
-        return pa.array(((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0))
+        return _all_marked(digests, bits, shared.value)
 
     return maybe_repeated
 
@@ -168,10 +173,15 @@ def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     digests = stored(text_digests(docs, id_column, text_column), "text-digests")
     bits, packed = repeated_positions(digests, digests.count())
-    digest = F.arrow_udf(lambda texts: pa.array(_digests(texts), pa.binary()), "binary")
-    maybe_repeated = _maybe_repeated(docs.sparkSession, bits, packed)
-    rows = docs.select(F.struct("*").alias("row"), digest(F.col(text_column)).alias("digest"))
-    tested = rows.withColumn("maybe", maybe_repeated("digest"))
+    shared = docs.sparkSession.sparkContext.broadcast(packed)
+
+    # One function for both, since each function of a task has a Python process of its own.
+    @F.arrow_udf("digest binary, maybe boolean")
+    def tested_digests(texts: pa.Array) -> pa.Array:
+        digests = pa.array(_digests(texts), pa.binary())
+        return pa.StructArray.from_arrays([digests, _all_marked(digests, bits, shared.value)], ["digest", "maybe"])
+
+    tested = docs.select(F.struct("*").alias("row"), tested_digests(F.col(text_column)).alias("test")).select("row", "test.*")
     order = Window.partitionBy("digest").orderBy(
         F.char_length(F.coalesce(F.col("row")[text_column], F.lit(""))).desc(), F.col("row")[id_column].asc_nulls_last()
     )
