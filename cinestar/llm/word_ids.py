@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 
 from cinestar.llm.hashing import byte_chunks, word_hashes, word_spans
 
-#: Different words whose ids one worker remembers.
-KNOWN_WORDS = 800_000
+#: Different words whose ids one worker remembers, and how many of them are kept
+#: in a dictionary, which takes ten times the memory, before they join the rest.
+KNOWN_WORDS, RECENT_WORDS = 800_000, 40_000
 #: The tokenizer's split pattern.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Characters that no normalization changes but for their case.
@@ -44,9 +45,23 @@ class WordTokenizer:
         return WordTokenizer(path)
 
     def _forget(self) -> None:
-        self._place: dict[int, int] = {}
-        self._parts: list[np.ndarray] = []
-        self._lengths: list[np.ndarray] = []
+        # Sorted fingerprints with the place of each word, and those met lately.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._recent: dict[int, int] = {}
+        # Ids of all words in a row, with where each word begins and how many it
+        # has. Place 0 is the token that ends a text.
+        self._known = np.zeros(1, np.uint32)
+        self._begins, self._sizes = np.zeros(1, np.int64), np.ones(1, np.int32)
+
+    def _places_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, by fingerprint; -1 for an unknown one."""
+        places = np.full(len(hashes), -1, np.int64)
+        if len(self._hashes):
+            at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+            places = np.where(self._hashes[at] == hashes, self._places[at], -1)
+        left = np.flatnonzero(places < 0)
+        places[left] = [self._recent.get(h, -1) for h in hashes[left].tolist()]
+        return places
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -65,10 +80,16 @@ class WordTokenizer:
                     named = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_NAMES)
                     ids += [token.id for token in tokenize(named)]
             ends.append(len(ids))
-        self._parts.append(np.array(ids, dtype=np.uint32))
-        self._lengths.append(np.diff(ends, prepend=0))
-        known = len(self._place)
-        self._place.update(zip(hashes, range(known, known + len(hashes))))
+        sizes, known = np.diff(ends, prepend=0), len(self._sizes)
+        self._begins = np.append(self._begins, len(self._known) + np.array(ends) - sizes)
+        self._sizes = np.append(self._sizes, sizes.astype(np.int32))
+        self._known = np.append(self._known, np.array(ids, np.uint32))
+        self._recent.update(zip(hashes, range(known, known + len(hashes))))
+        if len(self._recent) > RECENT_WORDS:
+            every = np.append(self._hashes, np.fromiter(self._recent, np.uint64))
+            places = np.append(self._places, np.fromiter(self._recent.values(), np.int32))
+            order = np.argsort(every)
+            self._hashes, self._places, self._recent = every[order], places[order], {}
 
     def encode(self, texts: pa.Array, end_token: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, row bounds within them) of groups of texts, each closed with ``end_token``."""
@@ -83,26 +104,22 @@ class WordTokenizer:
                 continue
             hashes, counts = word_hashes(data, bounds)
             unique, at, word = np.unique(hashes, return_index=True, return_inverse=True)
-            if len(self._place) + len(unique) > KNOWN_WORDS:
+            if len(self._sizes) + len(unique) > KNOWN_WORDS:
                 self._forget()
-            keys = unique.tolist()
-            new = [k for k, h in enumerate(keys) if h not in self._place]
-            if new:
+            found = self._places_of(unique)
+            new = np.flatnonzero(found < 0)
+            if len(new):
                 starts, ends = word_spans(data, bounds)
                 spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist())
-                self._learn([keys[k] for k in new], [raw[a:b] for a, b in spans])
-            if len(self._parts) > 1:
-                self._parts, self._lengths = [np.concatenate(self._parts)], [np.concatenate(self._lengths)]
-            known = self._lengths[0] if self._lengths else np.zeros(0, np.int64)
-            ids = np.append(self._parts[0] if self._parts else np.zeros(0, np.uint32), np.uint32(end_token))
-            lengths, begins = np.append(known, 1), np.append(np.cumsum(known) - known, len(ids) - 1)
-            places = np.array([self._place[h] for h in keys], dtype=np.int64)[word] if keys else word
-            places = np.insert(places, np.cumsum(counts), len(known))
-            sizes = lengths[places]
+                found[new] = np.arange(len(self._sizes), len(self._sizes) + len(new))
+                self._learn(unique[new].tolist(), [raw[a:b] for a, b in spans])
+            self._known[0] = end_token
+            places = np.insert(found[word], np.cumsum(counts), 0)
+            sizes = self._sizes[places].astype(np.int64)
             stops = np.cumsum(sizes)
             total = int(stops[-1])
             yield (
                 first,
-                ids[np.repeat(begins[places] - stops + sizes, sizes) + np.arange(total)],
+                self._known[np.repeat(self._begins[places] - stops + sizes, sizes) + np.arange(total)],
                 np.concatenate([[0], stops[np.cumsum(counts + 1) - 1]]),
             )
