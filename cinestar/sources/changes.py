@@ -9,6 +9,7 @@ anew under its old name has another size or time and is read again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,20 +59,18 @@ class LandedFiles:
         known = self.index.at(version)
         listed = self._listed()
         fresh = listed if known is None else listed.join(known, _FILE, "left_anti")
-        found: dict[str, list[str]] = {}
-        for row in fresh.select("table_name", "file").collect():
-            found.setdefault(row["table_name"], []).append(row["file"])
-        if not found:
+        new = fresh.collect()
+        if not new:
             return
-        spans = self.spark.createDataFrame([], "file string, earliest timestamp_ntz, latest timestamp_ntz, rows bigint")
-        for table, files in found.items():
+        changes = []
+        for table in {r["table_name"] for r in new}:
+            files = [r["file"] for r in new if r["table_name"] == table]
             rows = self.spark.read.schema(LANDED_SCHEMAS[table]).parquet(*files)
-            spans = spans.unionByName(
-                rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-                    F.min("indate").alias("earliest"), F.max("indate").alias("latest"), F.count("*").alias("rows")
-                )
-            )
-        entries = fresh.join(spans, "file", "left").fillna(0, "rows")
+            changes.append(rows.select(F.col("_metadata.file_path").alias("file"), "indate"))
+        spans = reduce(DataFrame.unionByName, changes).groupBy("file").agg(
+            F.min("indate").alias("earliest"), F.max("indate").alias("latest"), F.count("*").alias("rows")
+        )
+        entries = self.spark.createDataFrame(new, fresh.schema).join(spans, "file", "left").fillna(0, "rows")
         if known is not None:
             entries = entries.unionByName(known.join(listed, _FILE, "left_semi"))
         self.index.commit(entries, version)
