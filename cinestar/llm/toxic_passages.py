@@ -52,8 +52,10 @@ BEGINNINGS = (4, 5, 6)
 #: Tail probability below which a passage is reported.
 SIGNIFICANT = 0.01
 BANDS, PRINTS_OF_BAND = 5, 6
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD, _GAP = re.compile(r"[^\W\d_]+"), re.compile(r"[\W\d_]")
 _KNOWN_WORDS = 500_000
+#: Characters after which a long text's words are scored before the next are split off.
+_STRETCH = 1 << 20
 
 
 def _features(word: str) -> list[str]:
@@ -79,9 +81,12 @@ def maximal_segments(scores: list[tuple[int, float]], loss: float = LOSS) -> lis
 
     ``scores`` lists the places and scores of the positive words; every other
     word loses ``loss``. Each positive word starts a passage, which joins the
-    nearest earlier one that began lower and ended lower for as long as there is one.
+    nearest earlier one that began lower and ended lower for as long as there is
+    one. Every passage remembers the nearest earlier one that began lower, so
+    each is passed over once and the scan takes linear time.
     """
     found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    lower: list[int] = []  # nearest earlier passage that began lower; -1 for none
     total, last = 0.0, -1
     for place, score in scores:
         total -= loss * (place - last - 1)
@@ -90,14 +95,16 @@ def maximal_segments(scores: list[tuple[int, float]], loss: float = LOSS) -> lis
         k = len(found) - 1
         while k >= 0:
             if found[k][2] >= before:
-                k -= 1
+                k = lower[k]
             elif found[k][3] >= total:
                 break
             else:
                 first, before = found[k][0], found[k][2]
-                del found[k:]
-                k -= 1
+                below = lower[k]
+                del found[k:], lower[k:]
+                k = below
         found.append((first, place, before, total))
+        lower.append(k)
     return [(first, place, after - before) for first, place, before, after in found]
 
 
@@ -122,10 +129,22 @@ def _surprise(tail: float) -> float:
     return min(12.0, -np.log10(max(tail, 1e-300)))
 
 
+def _words(text: str) -> Iterator[list[str]]:
+    """The words of a text in lower case, a stretch at a time."""
+    text, at = text.lower(), 0
+    while at < len(text):
+        gap = _GAP.search(text, at + _STRETCH)
+        end = gap.start() if gap else len(text)
+        yield _WORD.findall(text, at, end)
+        at = end
+
+
 def _passages(text: str, scores: WordScores) -> tuple[int, list[tuple[int, int, float]]]:
-    words = _WORD.findall(text.lower())
-    hits = [(k, s) for k, s in enumerate([scores[w] for w in words]) if s > 0]
-    return len(words), maximal_segments(hits)
+    count, hits = 0, []
+    for words in _words(text):
+        hits += [(k, s) for k, s in enumerate([scores[w] for w in words], count) if s > 0]
+        count += len(words)
+    return count, maximal_segments(hits)
 
 
 def _bands(texts: pa.Array) -> np.ndarray:
@@ -180,7 +199,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
         counts = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = set(_WORD.findall((text or "").lower()))
+                words = set().union(*_words(text or ""))
                 counts[bool(toxic)].update({f for w in words for f in _features(w)})
         if counts[True]:
             both = list(counts[True].keys() | counts[False].keys())
