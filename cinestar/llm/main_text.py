@@ -20,8 +20,9 @@ so repeated rows give repeated results.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 import pyarrow as pa
@@ -32,11 +33,18 @@ from pyspark.sql import functions as F
 _UNSEEN = frozenset("script style title noscript template textarea select button svg iframe object canvas".split())
 #: Of these, the ones that hold all that follows when their end tag is missing; the others hold nothing then.
 _RAW = frozenset("script style title noscript textarea iframe".split())
-_TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>[^>"']+|"[^"]*"|'[^']*'|["'])*)>|<[!?/][^>]*>""",
-    re.IGNORECASE | re.DOTALL,
+#: Comments, tags and declarations. Where a quote is never closed, quotes in tags are read as other characters.
+_TOKEN, _TOKEN_UNQUOTED = (
+    re.compile(
+        rf"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{attributes})>|<[!?/][^>]*+>""",
+        re.IGNORECASE | re.DOTALL,
+    )
+    for attributes in (r"""(?>[^>"']+|"[^"]*"|'[^']*'|["'])*+""", "[^>]*+")
 )
-_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in _UNSEEN}
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^<>]*+>", re.IGNORECASE) for tag in _UNSEEN}
+_BEGINS = re.compile("<[a-z!?/]", re.IGNORECASE)
+#: Decimal character references far beyond the last character.
+_HUGE = re.compile("&#[0-9]{4000,};?")
 #: A slash that closes a start tag, rather than ending an unquoted value.
 _SELF_CLOSED = re.compile(r"""(?:^|[\s"']|\s[^\s=]+)/$""")
 _CONTAINERS = frozenset(
@@ -76,7 +84,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
@@ -140,6 +148,23 @@ def _name_blocks(blocks: list[Block], containers: list[tuple[int, str, set[str]]
         block.named = named[block.container]
 
 
+def _next_token(html: str, at: int, pattern: re.Pattern) -> tuple[re.Match | None, re.Pattern]:
+    """(the next comment, tag or declaration, the pattern to go on with), in time that is linear over the page."""
+    while (at := html.find("<", at)) >= 0:
+        if token := pattern.match(html, at):
+            return token, pattern
+        if not _BEGINS.match(html, at):
+            at += 1
+        elif pattern is _TOKEN:
+            # Quotes hide every later end, so none of the later tags can rely on them either.
+            pattern = _TOKEN_UNQUOTED
+        else:
+            # No tag ends from here on; only a comment may still begin.
+            at = html.find("<!--", at)
+            return (pattern.match(html, at) if at >= 0 else None), pattern
+    return None, pattern
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
     blocks: list[Block] = []
@@ -154,13 +179,18 @@ def page_blocks(html: str) -> list[Block]:
 
     def add(text: str) -> None:
         if "&" in text:
-            text = unescape(text)
+            text = unescape(_HUGE.sub("\ufffd", text))
         block.parts.append(text)
         if linking:
             block.linked += len(text)
 
     endless: set[str] = set()
-    while token := _TOKEN.search(html, at):
+    standing: Counter[str] = Counter()
+    pattern = _TOKEN
+    while True:
+        token, pattern = _next_token(html, at, pattern)
+        if token is None:
+            break
         if token.start() > at:
             add(html[at : token.start()])
         at = token.end()
@@ -191,9 +221,12 @@ def page_blocks(html: str) -> list[Block]:
                 if not token["end"]:
                     containers.append((stack[-1][1], tag, _words(tag, token["attributes"])))
                     stack.append((tag, len(containers) - 1))
-                elif any(tag == name for name, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                    standing[tag] += 1
+                elif standing[tag]:
+                    closed = ""
+                    while closed != tag:
+                        closed = stack.pop()[0]
+                        standing[closed] -= 1
             block = Block(stack[-1][1], not token["end"] and tag[0] == "h" and tag[1:].isdigit())
     if at < len(html):
         add(html[at:])
@@ -237,24 +270,43 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
     for a, b, weight in edges:
         join(a, b, weight, weight)
     while True:
-        came = {source: -1}
-        waiting = deque([source])
-        while waiting and sink not in came:
-            node = waiting.popleft()
+        # Distances from the source; one search serves all shortest paths to the sink.
+        distance = [-1] * (size + 2)
+        distance[source] = 0
+        reached = [source]
+        for node in reached:
+            if distance[sink] >= 0:
+                break
             for edge in near[node]:
-                if room[edge] > 1e-9 and to[edge] not in came:
-                    came[to[edge]] = edge
-                    waiting.append(to[edge])
-        if sink not in came:
-            return [node in came for node in range(size)]
-        path, node = [], sink
-        while node != source:
-            path.append(came[node])
-            node = to[came[node] ^ 1]
-        flow = min(room[edge] for edge in path)
-        for edge in path:
-            room[edge] -= flow
-            room[edge ^ 1] += flow
+                if room[edge] > 1e-9 and distance[to[edge]] < 0:
+                    distance[to[edge]] = distance[node] + 1
+                    reached.append(to[edge])
+        if distance[sink] < 0:
+            return [distance[node] >= 0 for node in range(size)]
+        tried = [0] * (size + 2)
+        path: list[int] = []
+        node = source
+        while True:
+            if node == sink:
+                flow = min(room[edge] for edge in path)
+                for edge in path:
+                    room[edge] -= flow
+                    room[edge ^ 1] += flow
+                full = next(k for k, edge in enumerate(path) if room[edge] <= 1e-9)
+                node = to[path[full] ^ 1]
+                del path[full:]
+            while tried[node] < len(near[node]):
+                edge = near[node][tried[node]]
+                if room[edge] > 1e-9 and distance[to[edge]] == distance[node] + 1:
+                    path.append(edge)
+                    node = to[edge]
+                    break
+                tried[node] += 1
+            else:
+                if node == source:
+                    break
+                node = to[path.pop() ^ 1]
+                tried[node] += 1
 
 
 def main_text(html: str | None) -> str:
