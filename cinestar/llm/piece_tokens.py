@@ -3,10 +3,10 @@
 The model file's protobuf is read field by field; its normaliser, word marker,
 piece scores and byte fallback become a ``tokenizers.Tokenizer``. Where no
 piece reaches past a word's end, a text's ids are those of its words in a row,
-so each worker encodes every different word once, in multithreaded batches,
-and checks the batch against the sentencepiece library. A word on which the
-two differ takes the ids of sentencepiece, and the texts that hold it are
-marked.
+so each worker encodes every different word once, in multithreaded batches;
+with other models it encodes whole texts. The sentencepiece library only
+checks the ids: ``parity`` tells whether it gives the same, and ``round_trip``
+whether the ids decode to the original text.
 
 A null text is empty and has no ids; repeated rows give repeated results.
 """
@@ -110,8 +110,14 @@ def build_tokenizer(model: bytes) -> tuple[Tokenizer, bool]:
     return tokenizer, apart and not tidy and not rules.get(2) and bool(rules.get(3, 1))
 
 
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """(all ids in a row, number of ids of each)."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()), sizes
+
+
 class PieceTokenizer:
-    """Encodes texts by their words and checks each new word against sentencepiece."""
+    """Encodes texts, by their words where that gives the same, and checks the ids against sentencepiece."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -134,16 +140,18 @@ class PieceTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Encode ``words``, each without its first space."""
-        ours = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        theirs = self._other.encode(words, num_threads=1)
-        unlike = [a != b for a, b in zip(ours, theirs)]
-        lost = [self._decoded(ids) != word for ids, word in zip(ours, words)]
+        ids, unlike = self._encoded(words)
+        lost = [self._decoded(own) != word for own, word in zip(ids, words)]
         self._place.update(zip(words, range(len(self._place), len(self._place) + len(words))))
-        sizes = np.fromiter(map(len, theirs), np.int64, len(words))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(theirs), np.int32, sizes.sum()))
-        self._sizes = np.append(self._sizes, sizes)
+        flat, sizes = _flat(ids)
+        self._ids, self._sizes = np.append(self._ids, flat), np.append(self._sizes, sizes)
         self._unlike = np.append(self._unlike, np.array([unlike, lost], bool), axis=1)
 
+    def _encoded(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """(ids of each text, whether those of sentencepiece differ)."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return ids, [a != b for a, b in zip(ids, self._other.encode(texts, num_threads=1))]
+
     def _decoded(self, ids: list[int]) -> str:
         """The word that ``ids`` stand for; only byte pieces need the tokenizer's own decoder."""
         text = "".join([self._pieces[k] for k in ids])
@@ -152,7 +160,11 @@ class PieceTokenizer:
         return text[1:]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(ids of all texts in a row, ids of each text, its words that differ or don't decode to themselves)."""
+        """(ids of all texts in a row, number of ids of each text, whether it differs or doesn't decode to itself)."""
+        if not self._by_word:
+            ids, unlike = self._encoded(texts)
+            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            return *_flat(ids), np.array([unlike, [a != b for a, b in zip(decoded, texts)]], bool)
         split = [self._split(text) for text in texts]
         new = set().union(*split)
         if len(self._place) + len(new) > KNOWN_WORDS:
@@ -167,13 +179,14 @@ class PieceTokenizer:
         ids = self._ids[np.repeat(begins - stops[:-1], sizes) + np.arange(stops[-1])]
         ends = np.concatenate([[0], np.cumsum(counts)])
         wrong = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(self._unlike[:, places], axis=1)], axis=1)
-        return ids, np.diff(stops[ends]), np.diff(wrong[:, ends], axis=1)
+        wrong = np.diff(wrong[:, ends], axis=1) > 0
+        # Words are split after the mark became a space, and it decodes to one.
+        wrong[1] |= np.fromiter((MARK in text for text in texts), bool, len(texts))
+        return ids, np.diff(stops[ends]), wrong
 
     def _split(self, text: str) -> list[str]:
         if not text:
             return []
-        if not self._by_word:
-            return [text]
         text = text.replace(MARK, " ")
         if "  " not in text and text[0] != " " and text[-1] != " ":
             return text.split(" ")
@@ -196,8 +209,8 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
                         part.column(0),
                         pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), ids),
                         pa.array(lengths),
-                        pa.array(wrong[0] == 0),
-                        pa.array(wrong[1] == 0),
+                        pa.array(~wrong[0]),
+                        pa.array(~wrong[1]),
                     ],
                     ["doc_id", "ids", "n_ids", "parity", "round_trip"],
                 )
