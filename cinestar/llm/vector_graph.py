@@ -15,15 +15,15 @@ part; rows that repeat an id and its vector count once.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors of a shard, edges of each, beams of building and searching, and pruning slack.
-SHARD_VECTORS = 2_000
-EDGES, BUILD_BEAM, SEARCH_BEAM, SLACK = 32, 64, 200, 1.2
+#: Vectors of a shard. A search costs nearly the same in a small shard as in a large one, and every query visits all.
+SHARD_VECTORS = 25_000
+#: Edges that pruning keeps, edges from which a vertex is pruned again, beams of building and searching, and pruning slack.
+EDGES, MOST_EDGES, BUILD_BEAM, SEARCH_BEAM, SLACK = 32, 48, 64, 200, 1.2
 #: Vertices that a search expands at a time, and queries searched together.
 _STEP, _TOGETHER = 4, 512
 
@@ -40,7 +40,7 @@ class VectorGraph:
         self.vectors = vectors.astype(np.float32)
         size = len(vectors)
         #: Neighbours of each vertex; -1 fills up.
-        self.edges = np.full((size, EDGES), -1, np.int32)
+        self.edges = np.full((size, MOST_EDGES), -1, np.int32)
         done = min(size, 1)
         while done < size:
             batch = np.arange(done, min(size, done + max(1, min(done, 256))))
@@ -92,7 +92,7 @@ class VectorGraph:
             kept[:, k] = take
             alive &= ~(take[:, None] & (SLACK * SLACK * between[:, k] <= own))
         chosen = np.argsort(~kept, axis=1, kind="stable")[:, :EDGES]
-        edges = np.full((len(vertices), EDGES), -1, np.int32)
+        edges = np.full((len(vertices), MOST_EDGES), -1, np.int32)
         edges[:, : chosen.shape[1]] = np.where(np.take_along_axis(kept, chosen, 1), np.take_along_axis(near, chosen, 1), -1)
         return edges
 
@@ -106,8 +106,8 @@ class VectorGraph:
         added = np.full((len(vertices), int(counts.max(initial=0))), -1, np.int32)
         added[np.repeat(np.arange(len(vertices)), counts), place] = new[order]
         near = np.concatenate([self.edges[vertices], added], 1)
-        full = (near >= 0).sum(1) > EDGES
-        packed = np.take_along_axis(near, np.argsort(near < 0, axis=1, kind="stable"), 1)[:, :EDGES]
+        full = (near >= 0).sum(1) > MOST_EDGES
+        packed = np.take_along_axis(near, np.argsort(near < 0, axis=1, kind="stable"), 1)[:, :MOST_EDGES]
         self.edges[vertices[~full]] = packed[~full]
         for at in range(0, int(full.sum()), 128):
             part = np.flatnonzero(full)[at : at + 128]
@@ -119,7 +119,12 @@ def _vectors(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, count: int, id_column: str = "vec_id", vector_column: str = "embedding"
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    shard_vectors: int = SHARD_VECTORS,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``count`` nearest other ``vectors`` found for each of ``queries``."""
 
@@ -139,7 +144,7 @@ def nearest_vectors(
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    shards = max(1, -(-vectors.count() // SHARD_VECTORS))
+    shards = max(1, -(-vectors.count() // shard_vectors))
     shared = places.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)))
     # Each shard gets the stated queries, in blocks.
     asked = usable(queries).select("id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 
 from cinestar.llm.main_text import extract_main_text, main_text, minimum_cut
-from cinestar.llm.vector_graph import nearest_vectors
+from cinestar.llm.vector_graph import SEARCH_BEAM, VectorGraph, nearest_vectors
 
 
 def test_minimum_cut_is_the_cheapest_labelling():
@@ -81,7 +81,7 @@ def test_nearest_vectors(spark):
     odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [None] * 16), (None, [1.0] * 16)]
     vectors = spark.createDataFrame(rows + odd + rows[:2], "vec_id long, embedding array<double>")
     found: dict[int, list] = {}
-    for r in nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), 10).orderBy("rank").collect():
+    for r in nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), 10, shard_vectors=1000).orderBy("rank").collect():
         found.setdefault(r["query_id"], []).append(r["vec_id"])
     hits = 0
     for query in range(0, 3000, 100):
@@ -90,3 +90,14 @@ def test_nearest_vectors(spark):
         hits += len(set(best) & set(found[query]))
     assert found[0] == list(range(5, 15))
     assert hits >= 0.9 * 300
+    assert nearest_vectors(vectors.limit(0), vectors.limit(0), 10).count() == 0
+
+
+def test_one_graph_of_many_vectors():
+    points = np.random.default_rng(3).normal(size=(8000, 32))
+    near, _ = VectorGraph(points).search(points[:200].astype(np.float32), SEARCH_BEAM)
+    hits = 0
+    for query, found in enumerate(near):
+        best = np.argsort(((points - points[query]) ** 2).sum(1))[:11]
+        hits += len(set(best.tolist()) & set(found[:11].tolist()))
+    assert hits >= 0.95 * 200 * 11
