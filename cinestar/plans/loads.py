@@ -70,6 +70,8 @@ PK_COLUMNS = {"datedim": "date_pk", "moviedim": "movie_pk", "persondim": "person
               "productiondim": "production_pk"}
 BK_COLUMNS = {"moviedim": "movie_bk", "persondim": "person_bk", "productiondim": "production_bk"}
 FIRST_LOAD = "full"
+#: Control rows that name the batches reconciled so far, and those that extended the calendar.
+RECONCILED, EXTENDED = "reconciled", "extended"
 
 
 @dataclass
@@ -316,8 +318,8 @@ def load_whole_tables(src: SourceTables, root: str) -> dict[str, dict[str, int]]
     spark = src.spark
     wh = Warehouse(spark, root, src)
     load = wh.tables.load()
-    if load.after and not wh.tables.rows("reconciled").isEmpty():
-        raise ValueError("the facts were reconciled since; a full load needs a new folder now")
+    if load.after and not wh.tables.state.at(load.after).where(F.col("kind").isin(RECONCILED, EXTENDED)).isEmpty():
+        raise ValueError("the facts were reconciled or extended since; a full load needs a new folder now")
     wh.landed.update()
     landed = wh.landed.totals()
     src = src.pinned()

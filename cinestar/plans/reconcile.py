@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.operators.constraints import orphan_values
-from cinestar.plans.loads import PK_COLUMNS, Warehouse, grown_warehouse
+from cinestar.plans.loads import PK_COLUMNS, RECONCILED, Warehouse, grown_warehouse
 from cinestar.plans.warehouse import Star, StarBuild
 from cinestar.schemas import WAREHOUSE_SCHEMAS
 from cinestar.session import stored_once
@@ -32,8 +32,6 @@ _PAIR = ["movie_id", "person_id", "company_id"]
 COMBINATION_DDL = (
     f"movie_id bigint, person_id bigint, company_id bigint, release_date date, reason string, {WAREHOUSE_SCHEMAS['moviesfact']}"
 )
-#: Control rows that name the batches reconciled so far, with the latest change then.
-_DONE = "reconciled"
 
 
 def pair_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def pair_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
 def _concerned_movies(wh: Warehouse, load: Load) -> DataFrame | None:
     """(movie_id) of the films whose facts may have changed since they were last
     reconciled; None for all."""
-    done = wh.tables.rows(_DONE)
+    done = wh.tables.rows(RECONCILED)
     batches = {} if done is None else {r["name"]: r["ts"] for r in done.collect()}
     if not batches:
         return None
@@ -108,7 +106,7 @@ def reconcile_facts(wh: Warehouse) -> DataFrame:
         rows = wanted if kept is None else wanted.unionByName(kept)
         load.write_split(rows, F.col("reason").isNull(), ("moviesfact", "unresolved_facts"), batch)
         _check_references(load)
-    wh.commit_control(load, _DONE, load.batches(*PK_COLUMNS))
+    wh.commit_control(load, RECONCILED, load.batches(*PK_COLUMNS))
     return wh.tables.read("fact_changes", [batch])
 
 
