@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.operators.constraints import duplicate_keys, orphan_values
+from cinestar.operators.constraints import duplicate_keys, key_block, orphan_values, suspect_blocks
 from cinestar.operators.incremental import marks_by_name, ntz_literal
 from cinestar.operators.key_index import index_rows, repeated_keys, row_digest
 from cinestar.plans.warehouse import StarBuild
@@ -43,7 +43,7 @@ from cinestar.schemas import (
     WAREHOUSE_SCHEMAS,
     WAREHOUSE_TABLES,
 )
-from cinestar.session import new_work_dir
+from cinestar.session import new_work_dir, stored_once
 from cinestar.sinks.tables import CommittedVersions, Load, StoredTables, observed_write, replace_table
 from cinestar.sources.calendar import CELLS, accepted_calendar, parse_calendar
 from cinestar.sources.calendar import calendar_rejects as calendar_reject_rows
@@ -288,12 +288,11 @@ def run_full_load(spark: SparkSession, source_dir: str, root: str) -> dict[str,
 
 
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Surrogate keys that repeat or are NULL, and fact keys without a dimension row."""
-    repeated = [
-        duplicate_keys(tables[t].select(pk), pk).select(F.lit(t).alias("table_name"), F.lit(pk).alias("column_name"),
-                                                        F.col("key_value").cast("bigint").alias("value"), "rows")
-        for t, pk in PK_COLUMNS.items()
-    ]
+    """Surrogate keys that repeat or are NULL, and fact keys without a dimension row.
+
+    Whole blocks of keys are compared first, and only keys of the blocks with a
+    fault one by one.
+    """
     references = [
         tables["moviesfact"].select(F.lit("moviesfact").alias("table_name"), F.lit(fk).alias("column_name"),
                                     F.lit(parent).alias("parent"), F.col(fk).cast("bigint").alias("value"))
@@ -302,7 +301,18 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     ]
     parents = [tables[t].select(F.lit(t).alias("parent"), F.col(pk).cast("bigint").alias("value")) for t, pk in PK_COLUMNS.items()]
     union = lambda frames: reduce(DataFrame.unionByName, frames)
-    return union([*repeated, orphan_values(union(references), union(parents))])
+    references, parents = union(references), union(parents)
+    suspects = stored_once(suspect_blocks(references, parents), "suspect_keys")
+    if suspects.isEmpty():
+        return suspects.sparkSession.createDataFrame([], RECORD_SCHEMAS["key_violations"])
+    suspect = lambda rows: rows.withColumn("block", key_block("value")).join(suspects, ["parent", "block"], "left_semi").drop("block")
+    references, parents = suspect(references), suspect(parents)
+    repeated = [
+        duplicate_keys(parents.where(F.col("parent") == t).select("value"), "value").select(
+            F.lit(t).alias("table_name"), F.lit(pk).alias("column_name"), F.col("key_value").alias("value"), "rows")
+        for t, pk in PK_COLUMNS.items()
+    ]
+    return union([*repeated, orphan_values(references, parents)])
 
 
 def load_whole_tables(src: SourceTables, root: str) -> dict[str, dict[str, int]]:

@@ -19,10 +19,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.operators.constraints import orphan_values
-from cinestar.plans.loads import PK_COLUMNS, RECONCILED, Warehouse, grown_warehouse
-from cinestar.plans.warehouse import Star, StarBuild
-from cinestar.schemas import WAREHOUSE_SCHEMAS
+from cinestar.plans.loads import PK_COLUMNS, RECONCILED, Warehouse, grown_warehouse, key_violations
+from cinestar.plans.warehouse import StarBuild
+from cinestar.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from cinestar.session import stored_once
 from cinestar.sinks.tables import Load
 
@@ -120,14 +119,8 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 def _check_references(load: Load) -> None:
     """Fail if a fact points to a dimension row that doesn't exist."""
-    facts = load.read("moviesfact")
-    refs, parents = [], []
-    for table, (fact_key, key) in Star.LINKS.items():
-        refs.append(facts.select(F.lit("moviesfact").alias("table_name"), F.lit(fact_key).alias("column_name"),
-                                 F.lit(table).alias("parent"), F.col(fact_key).cast("bigint").alias("value")))
-        parents.append(load.read(table).select(F.lit(table).alias("parent"), F.col(key).cast("bigint").alias("value")))
-    union = lambda frames: reduce(DataFrame.unionByName, frames)
-    lost = orphan_values(union(refs), union(parents)).first()
+    violations = key_violations({table: load.read(table) for table in WAREHOUSE_TABLES})
+    lost = violations.where("table_name = 'moviesfact'").first()
     if lost is not None:
         raise ValueError(f"facts point to missing dimension rows, such as {lost['column_name']} {lost['value']}")
 

@@ -78,6 +78,24 @@ def test_split_write_keeps_every_row_once(spark, tables):
     assert stored_ids(tables) == [7, 8, 9] and tables.read("rest").count() == 11
 
 
+def test_split_write_needs_no_sort(spark, tables):
+    tables.schemas = {"t": "id bigint", "rest": "id bigint"}
+    load = tables.load()
+    load.write_split(spark.range(10), F.col("id") > 6, ("t", "rest"), "b1")
+    # A folder for each side would make Spark sort the rows of a task before it writes them.
+    assert load.parts["t", "b1"].folder == load.parts["rest", "b1"].folder
+
+
+def test_faulty_keys_are_reported_with_their_rows(spark):
+    keys = {t: spark.createDataFrame([(k,) for k in ks], f"{loads.PK_COLUMNS[t]} long") for t, ks in
+            {"moviedim": [1, 2, 2], "persondim": [1, None], "productiondim": [1], "datedim": [20000101]}.items()}
+    facts = [(1, 1, 1, 20000101), (2, 5, 1, 20000101), (2, 5, None, 20000102)]
+    keys["moviesfact"] = spark.createDataFrame(facts, "movie_sk long, person_sk long, production_sk long, date_sk int")
+    assert sorted(map(tuple, loads.key_violations(keys).collect()), key=str) == [
+        ("moviedim", "movie_pk", 2, 2), ("moviesfact", "date_sk", 20000102, 1),
+        ("moviesfact", "person_sk", 5, 2), ("persondim", "person_pk", None, 1)]
+
+
 @pytest.fixture(scope="module")
 def grown(spark, data_dir):
     return loads.grown_warehouse(spark, f"{data_dir}/sf0.001")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cinestar.functions.coerce import is_iso_date_text, parse_long_text, to_int_truncating
 from cinestar.operators.incremental import delta
 from cinestar.operators.keys import assign_dense_keys
-from cinestar.operators.lookups import join_null_safe, pick_one
+from cinestar.operators.constraints import suspect_blocks
+from cinestar.operators.lookups import join_in_slices, join_null_safe, pick_one
 from cinestar.operators.merge import KeyedSnapshot
 from cinestar.operators.versions import latest_per_key, version_history
 from cinestar.session import new_work_dir
@@ -52,6 +53,24 @@ def test_pick_one_keeps_the_probe_row_count(spark):
     assert probe.join(picked, "k", "left").count() == 4
 
 
+def test_key_with_many_rows_is_joined_in_slices(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") < 900, 1).otherwise(F.col("id") % 50).alias("k"), "id")
+    rows = rows.unionByName(spark.createDataFrame([(None, 7), (1, 5)], "k long, id long"))
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (7, "c"), (99, "d"), (None, "e")], "k long, v string")
+    joined = join_in_slices(rows, lookup, "k", rows, most=100)
+    plain = rows.join(lookup, "k")
+    assert joined.columns == plain.columns
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.collect()))
+    assert "_slice" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_blocks_with_faulty_keys_are_found(spark):
+    keys = [("d", v) for v in range(1000)] + [("d", 130), ("e", 5), ("f", None)]
+    refs = [("d", 1), ("d", 999), ("d", 1024), ("d", None), ("e", 6), ("e", 5), ("g", -3)]
+    found = suspect_blocks(*(spark.createDataFrame(rows, "parent string, value long") for rows in (refs, keys)))
+    assert sorted(map(tuple, found.collect())) == [("d", 2), ("d", 16), ("e", 0), ("f", -1), ("g", -1)]
+
+
 def test_null_safe_join_matches_null_keys(spark):
     a = spark.createDataFrame([(1, None), (2, 5)], "id long, g long")
     b = spark.createDataFrame([(None, "misc"), (5, "five")], "gid long, name string")
