@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 
 from cinestar.plans.reports import company_revenue, language_type_revenue, person_revenue
-from cinestar.plans.warehouse import StarBuild
+from cinestar.plans.warehouse import Star, StarBuild
 from cinestar.schemas import LANDED_SCHEMAS, OTHER_SCHEMAS
 from cinestar.sources.landed import SourceTables
 
@@ -111,6 +111,14 @@ def test_fact_and_drops(build):
     assert rows(build.unresolved_fact_rows, "movie_id", "reason") == [(4, "date")]
 
 
+def test_flat_rows_show_the_dimension_rows_of_their_keys(build):
+    flat = build.flat()
+    joined = build.moviesfact
+    for table, (fact_key, key) in Star.LINKS.items():
+        joined = joined.join(getattr(build, table).withColumnRenamed(key, fact_key), fact_key)
+    assert rows(flat, *flat.columns) == rows(joined, *flat.columns) and flat.count() == 5
+
+
 def test_reports_count_each_movie_once(build):
     star = build.star
     assert rows(company_revenue(star), "production_company", "movies", "revenue", "revenue_fact_sum") == [
