@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cinestar.llm.jaccard_join import similar_groups
@@ -97,21 +98,34 @@ def test_known_secrets_are_those_of_plain_patterns(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_probabilities_add_up_to_one(spark):
+@pytest.mark.parametrize("share", [0.2, 0.9])
+def test_probabilities_add_up_to_one(spark, share):
     held_out = (k for k in range(10_000) if zlib.crc32(str(k).encode()) % 7 == 2)
     training = (k for k in range(10_000) if zlib.crc32(str(k).encode()) % 7 != 2)
     words = [f"w{k}" for k in range(20)]
     rng = random.Random(11)
-    # "often" makes up more than a fifth of all tokens, so it is a context of its own.
+    # "often" makes up more than a fifth of all tokens; the others are rare contexts.
     rows = [(next(training), " ".join(x for w in rng.choices(words, range(1, 21), k=12) for x in ("often", w))) for _ in range(60)]
     rows += [(next(training), " ".join(words))]
-    asked = ["", "often", *[*words, "unseen"], *(f"often {w}" for w in ["often", *words, "unseen"])]
+    names = ["often", *words, "unseen"]
+    asked = ["", *names, *(f"{a} {b}" for a in names for b in names)]
     ids = dict(zip(asked, held_out))
     docs = spark.createDataFrame(rows + [(k, t) for t, k in ids.items()], "doc_id long, text string")
-    scores = {r["doc_id"]: r["score"] for r in score_texts(docs, share=0.2).collect()}
+    scores = {r["doc_id"]: r["score"] for r in score_texts(docs, share=share).collect()}
     p = {text: 10 ** scores[k] for text, k in ids.items()}
-    # A rare word leaves the context as it is: the start's for single words, that of "often" behind it.
-    first_often = 1 - p[""] - sum(p[w] / p[""] for w in [*words, "unseen"])
-    assert 0 < first_often < 1
-    after = sum(p[f"often {w}"] / p["often"] for w in ["often", *words, "unseen"])
-    assert after + p["often"] / first_often == pytest.approx(1, abs=1e-3)
+    # A word more multiplies a text's probability by a factor of the last two words alone,
+    # so the texts of all lengths together are a geometric series of matrices.
+    first = np.array([p[a] for a in names])
+    more = np.array([[p[f"{a} {b}"] / p[a] for b in names] for a in names])
+    assert p[""] + first @ np.linalg.solve(np.eye(len(names)) - more, np.ones(len(names))) == pytest.approx(1, abs=1e-3)
+
+
+def test_what_follows_a_rare_word_is_learned(spark):
+    held_out = [k for k in range(100) if zlib.crc32(str(k).encode()) % 7 == 2]
+    training = [k for k in range(1000) if zlib.crc32(str(k).encode()) % 7 != 2]
+    rng = random.Random(3)
+    rows = [(k, " ".join(f"w{rng.randrange(400)}" for _ in range(60))) for k in training]
+    rows += [(k + 5000, "rare pair") for k in range(5000) if zlib.crc32(str(k + 5000).encode()) % 7 != 2][:6]
+    rows += [(held_out[0], "w1 rare pair"), (held_out[1], "w1 pair rare")]
+    scores = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert scores[held_out[0]] > scores[held_out[1]] + 2
