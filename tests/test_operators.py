@@ -10,7 +10,7 @@ from cinestar.functions.coerce import is_iso_date_text, parse_long_text, to_int_
 from cinestar.operators.incremental import delta
 from cinestar.operators.keys import assign_dense_keys
 from cinestar.operators.constraints import suspect_blocks
-from cinestar.operators.lookups import join_in_slices, join_null_safe, pick_one
+from cinestar.operators.lookups import distinct_rows, join_in_slices, join_null_safe, pick_one
 from cinestar.operators.merge import KeyedSnapshot
 from cinestar.operators.versions import latest_per_key, version_history
 from cinestar.session import new_work_dir
@@ -87,6 +87,17 @@ def test_latest_version_treats_null_time_as_oldest(spark):
     assert [(r["v"], r["is_current"]) for r in hist] == [("old", False), ("new", True)]
 
 
+def test_task_that_reads_a_file_does_not_hold_its_rows(spark):
+    path = new_work_dir(spark, "one_block")
+    spark.range(9).selectExpr("id % 4 AS id", "id % 2 AS v", "cast(null AS timestamp_ntz) AS indate").coalesce(1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    for frame, count in ((latest_per_key(rows, "id"), 4), (distinct_rows(rows), 4)):
+        assert frame.count() == count
+        reading = frame._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+        assert "FileScan" in reading
+        assert not any(step in reading for step in ("Sort", "WindowGroupLimit", "HashAggregate"))
+
+
 def test_deltas_split_without_overlap(spark):
     times = [dt.datetime(2024, 1, d) for d in range(1, 11)] + [None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, indate timestamp_ntz")
