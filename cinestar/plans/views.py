@@ -12,18 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from cinestar.plans.loads import Warehouse, loaded_warehouse
 from cinestar.schemas import WAREHOUSE_TABLES
 
-#: In which languages do the producing countries make movies?
+#: In which languages do the producing countries make movies? People are counted apart: films
+#: and companies need far fewer rows than the whole fact.
 LANGUAGES_OF_COUNTRIES = """
-    WITH facts AS (SELECT DISTINCT movie_sk, person_sk, production_sk, date_sk FROM moviesfact)
-    SELECT production_country, movie_language_code,
-           count(DISTINCT movie_bk) AS movies, count(DISTINCT person_bk) AS persons,
-           count(DISTINCT production_bk) AS companies, min(date_year) AS first_year, max(date_year) AS last_year
-    FROM facts
-    JOIN moviedim ON movie_sk = movie_pk
-    JOIN persondim ON person_sk = person_pk
-    JOIN productiondim ON production_sk = production_pk
-    JOIN datedim ON date_sk = date_pk
-    GROUP BY production_country, movie_language_code
+    WITH films AS (
+        SELECT production_country, movie_language_code, count(DISTINCT movie_bk) AS movies,
+               count(DISTINCT production_bk) AS companies, min(date_year) AS first_year, max(date_year) AS last_year
+        FROM (SELECT DISTINCT movie_sk, production_sk, date_sk FROM moviesfact)
+        JOIN moviedim ON movie_sk = movie_pk
+        JOIN productiondim ON production_sk = production_pk
+        JOIN datedim ON date_sk = date_pk
+        GROUP BY production_country, movie_language_code
+    ), people AS (
+        SELECT production_country, movie_language_code, count(DISTINCT person_bk) AS persons
+        FROM moviesfact
+        JOIN moviedim ON movie_sk = movie_pk
+        JOIN productiondim ON production_sk = production_pk
+        JOIN persondim ON person_sk = person_pk
+        GROUP BY production_country, movie_language_code
+    )
+    SELECT films.production_country, films.movie_language_code, movies, persons, companies, first_year, last_year
+    FROM films
+    JOIN people ON films.production_country <=> people.production_country
+               AND films.movie_language_code <=> people.movie_language_code
 """
 
 

@@ -12,12 +12,23 @@ from cinestar.plans import loads
 from cinestar.plans.calendar_years import extend_dates, missing_days
 from cinestar.plans.oracle import job_sql
 from cinestar.plans.revenue_history import revenue_changes
-from cinestar.schemas import LANDED_TABLES, WAREHOUSE_TABLES
+from cinestar.plans.views import LANGUAGES_OF_COUNTRIES
+from cinestar.schemas import LANDED_TABLES, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from cinestar.session import new_work_dir
 from cinestar.sources.landed import load_sources
 from tests.compare import TABLES
 
 
+def test_language_question_never_multiplies_the_rows_of_people(spark):
+    for table in WAREHOUSE_TABLES:
+        folder = new_work_dir(spark, table)
+        spark.createDataFrame([], WAREHOUSE_SCHEMAS[table]).write.parquet(folder)
+        spark.read.parquet(folder).createOrReplaceTempView(table)
+    plan = spark.sql(LANGUAGES_OF_COUNTRIES)._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand" in line]
+    assert repeated and not any("person" in line for line in repeated)
+
+
 def changes_by_full_loads(folders):
     """The same changes from the report over all rows landed by each month's end."""
     con = duckdb.connect()
