@@ -122,6 +122,11 @@ class Warehouse:
         if missing:
             load.commit()
 
+    def calendar(self) -> DataFrame:
+        """The workbook rows, stored in files for many tasks: parsing them is slow, and
+        a workbook can land as a single block that one task has to read."""
+        return stored_once(self.src["calendar_sheet"].repartition("sheet", "row_no"), "calendar_sheet")
+
     # -- staging
 
     def _start_run(self, version: int, run_time: dt.datetime | None) -> tuple[dt.datetime | None, DataFrame]:
@@ -179,7 +184,7 @@ class Warehouse:
         tables = {
             t: self.spark.read.schema(LANDED_SCHEMAS[t]).parquet(self.staging_path(t)) for t in LANDED_TABLES
         }
-        tables["calendar_sheet"] = self.src["calendar_sheet"]
+        tables["calendar_sheet"] = self.calendar()
         return SourceTables(self.spark, self.src.source_dir, tables)
 
     def staged_lookups(self) -> DataFrame:
@@ -332,7 +337,7 @@ def load_whole_tables(src: SourceTables, root: str) -> dict[str, dict[str, int]]
         raise ValueError("the facts were reconciled or extended since; a full load needs a new folder now")
     wh.landed.update()
     landed = wh.landed.totals()
-    src = src.pinned()
+    src = src.pinned().with_tables(calendar_sheet=wh.calendar())
     build = StarBuild(src)
     batch = FIRST_LOAD
     audit: dict[str, dict[str, int]] = {}

@@ -17,7 +17,7 @@ from cinestar.schemas import LANDED_TABLES, SOURCES_OF, WAREHOUSE_TABLES
 from cinestar.session import new_work_dir
 from cinestar.sinks.tables import CommitConflict, StoredTables
 from cinestar.sources.changes import LandedFiles
-from cinestar.sources.landed import load_sources
+from cinestar.sources.landed import SourceTables, load_sources
 
 
 @pytest.fixture
@@ -29,6 +29,18 @@ def stored_ids(tables, *batches):
     return sorted(r["id"] for r in tables.read("t", batches or None).collect())
 
 
+def test_calendar_in_one_block_is_parsed_by_several_tasks(spark):
+    rows = spark.range(100).selectExpr("'1' AS sheet", "cast(id AS int) AS row_no", "'2000-01-01' AS date_cell").coalesce(1)
+    wh = loads.Warehouse(spark, new_work_dir(spark, "test"), SourceTables(spark, None, {"calendar_sheet": rows}))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = wh.calendar()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter(stored.collect()) == Counter(rows.collect())
+    assert len(stored.inputFiles()) > 1
+
+
 def test_committed_batch_is_readable_while_it_is_rewritten(spark, tables):
     load = tables.load()
     load.write("t", spark.range(5), "b1")
