@@ -13,6 +13,7 @@ from cinestar.operators.constraints import suspect_blocks
 from cinestar.operators.lookups import distinct_rows, join_in_slices, join_null_safe, pick_one
 from cinestar.operators.merge import KeyedSnapshot
 from cinestar.operators.versions import latest_per_key, version_history
+from cinestar.plans.warehouse import movie_country_pick, movie_language_pick
 from cinestar.session import new_work_dir
 from cinestar.sources.calendar import calendar_rejects
 from cinestar.sources.feeds import conform_lookups, feed_rejects
@@ -98,6 +99,22 @@ def test_task_that_reads_a_file_does_not_hold_its_rows(spark):
         assert not any(step in reading for step in ("Sort", "WindowGroupLimit", "HashAggregate"))
 
 
+def test_task_that_reads_links_of_films_does_not_sort_them(spark):
+    path = new_work_dir(spark, "one_block")
+    links = "id % 4 AS movie_id", "id AS language_id", "id % 3 AS language_role_id", "id AS country_id"
+    spark.range(9).selectExpr(*links).coalesce(1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    lookups = spark.createDataFrame([], "feed string, id long, code string, name string")
+    for pick, column, expected in (
+        (movie_language_pick, "language_id", {0: 0, 1: 1, 2: 6, 3: 3}),
+        (movie_country_pick, "country_id", {0: 8, 1: 5, 2: 6, 3: 7}),
+    ):
+        frame = pick(rows, lookups)
+        assert {r["movie_id"]: r[column] for r in frame.collect()} == expected
+        reading = frame._jdf.queryExecution().executedPlan().toString().split("FileScan")[0].rsplit("Exchange", 1)[1]
+        assert not any(step in reading for step in ("Sort", "WindowGroupLimit"))
+
+
 def test_deltas_split_without_overlap(spark):
     times = [dt.datetime(2024, 1, d) for d in range(1, 11)] + [None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, indate timestamp_ntz")
