@@ -99,6 +99,19 @@ def test_task_that_reads_a_file_does_not_hold_its_rows(spark):
         assert not any(step in reading for step in ("Sort", "WindowGroupLimit", "HashAggregate"))
 
 
+def test_task_that_reads_a_file_does_not_count_its_keys(spark, monkeypatch):
+    path, stored = new_work_dir(spark, "one_block"), []
+    spark.range(40).selectExpr("id % 4 AS k", "id").where("k > 0 or id < 4").coalesce(1).write.parquet(path)
+    monkeypatch.setattr("cinestar.operators.lookups.stored_once", lambda frame, name: stored.append(frame) or frame)
+    rows = spark.read.parquet(path)
+    joined = join_in_slices(rows, spark.range(4).withColumnRenamed("id", "k"), "k", rows, most=5)
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, rows.collect()))
+    (counted,) = stored
+    assert sorted(map(tuple, counted.collect())) == [(1, 2), (2, 2), (3, 2)]
+    reading = counted._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert "FileScan" in reading and "HashAggregate" not in reading
+
+
 def test_task_that_reads_links_of_films_does_not_sort_them(spark):
     path = new_work_dir(spark, "one_block")
     links = "id % 4 AS movie_id", "id AS language_id", "id % 3 AS language_role_id", "id AS country_id"
